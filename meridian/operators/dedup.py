@@ -30,8 +30,14 @@ def limit_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n
 
     With ``row_number() <= n`` the planner inserts a per-partition top-n
     before the shuffle (window group limit), so a hot key ships at most ``n``
-    rows from each map task instead of all of its rows.
+    rows from each map task instead of all of its rows.  The planner only
+    does this for ``n`` up to ``spark.sql.optimizer.windowGroupLimitThreshold``,
+    so the setting is raised to ``n`` when it is lower.
     """
+    conf = df.sparkSession.conf
+    key = "spark.sql.optimizer.windowGroupLimitThreshold"
+    if int(conf.get(key, "1000")) < n:
+        conf.set(key, str(n))
     w = Window.partitionBy(*keys).orderBy(*order)
     col = position_col or "_rn"
     out = df.withColumn(col, F.row_number().over(w)).where(F.col(col) <= n)

@@ -7,6 +7,7 @@ executor can be replaced without losing state.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -46,6 +47,11 @@ def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and required and spark.sparkContext.master.startswith("local"):
+        # In local mode every executor shares this machine's disk, so a fresh
+        # folder of our own is as shared as the cluster folder would be.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="meridian-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root and required:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; jobs that write stage tables or "
