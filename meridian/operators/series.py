@@ -41,16 +41,20 @@ def series_window(order: bool = True):
     return w.orderBy("period") if order else w
 
 
-def clean_series(grid: DataFrame) -> DataFrame:
+def clean_series(grid: DataFrame, partitions: int | None = None) -> DataFrame:
     """One row per (respondent, type_name, period) with a parseable value.
 
     Rows are first clustered by series; the copy removal and every later
-    per-series window then run without another shuffle.
+    per-series window then run without another shuffle.  A fixed
+    ``partitions`` count keeps adaptive execution from merging the
+    partitions, which matters when each series then feeds a costly model fit.
     """
     parsed = grid.select(*SERIES_KEY, parse_period(F.col("period")).alias("period"),
                          parse_value(F.col("value")).alias("value"), "value_units")
     good = parsed.where(F.col("period").isNotNull() & F.col("value").isNotNull())
-    return (good.repartition(*SERIES_KEY)
+    clustered = (good.repartition(partitions, *SERIES_KEY) if partitions
+                 else good.repartition(*SERIES_KEY))
+    return (clustered
             .dropDuplicates([*SERIES_KEY, "period"]))
 
 

@@ -39,14 +39,13 @@ STACKED = LSTMConfig(units=(128, 64), dropout=0.3, epochs=4, batch_size=32,
 HOUR_MICROS = 3_600_000_000
 
 
-def spread_series(df: DataFrame) -> DataFrame:
-    """Spread series over a fixed number of tasks before a costly per-series fit.
+def fit_partitions(spark: SparkSession) -> int:
+    """Tasks for per-series fits: at least one per core of the cluster.
 
-    Adaptive execution would merge the small input of the fits into one task;
-    an explicit partition count keeps one fit per core in flight.
+    Adaptive execution would merge the small input of the fits into a single
+    task; an explicit partition count keeps every core busy with fits.
     """
-    n = max(df.sparkSession.sparkContext.defaultParallelism, 1)
-    return df.repartition(n, *SERIES_KEY)
+    return max(spark.sparkContext.defaultParallelism, 1)
 
 
 def model_family():
@@ -55,8 +54,9 @@ def model_family():
             .when(tn.isin(*LSTM_MEASURES), "lstm"))
 
 
-def clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_series(read_table(spark, data_dir, "grid_readings"))
+def clean(spark: SparkSession, data_dir: str, for_fits: bool = False) -> DataFrame:
+    grid = read_table(spark, data_dir, "grid_readings")
+    return clean_series(grid, fit_partitions(spark) if for_fits else None)
 
 
 def _epoch_hours(col):
@@ -227,19 +227,19 @@ def recurrent_forecasts(rows: DataFrame, config: LSTMConfig, window: int = WINDO
     inputs = split.select(*SERIES_KEY, "pos", "split",
                           F.when(F.col("split") == "train", F.col("value")).alias("value"),
                           _epoch_hours(F.col("period")).alias("hour"))
-    out = spread_series(inputs).groupBy(*SERIES_KEY).applyInPandas(
+    out = inputs.groupBy(*SERIES_KEY).applyInPandas(
         _recurrent_fit(config, window, horizon, clip), _FORECAST_SCHEMA)
     return out.select(*SERIES_KEY, _from_epoch_hours(F.col("hour")).alias("period"), "forecast")
 
 
 def forecast_lstm_single(spark: SparkSession, data_dir: str, horizon: int = HORIZON) -> DataFrame:
     """Single-layer recurrent forecast of every kept series, clipped to its training range."""
-    return recurrent_forecasts(clean(spark, data_dir), SINGLE_LAYER, WINDOW, horizon, clip=True)
+    return recurrent_forecasts(clean(spark, data_dir, for_fits=True), SINGLE_LAYER, WINDOW, horizon, clip=True)
 
 
 def forecast_lstm_stacked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two-layer recurrent forecast (with dropout and validation hold-out) per kept series."""
-    return recurrent_forecasts(clean(spark, data_dir), STACKED)
+    return recurrent_forecasts(clean(spark, data_dir, for_fits=True), STACKED)
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,7 +249,7 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     evaluation table and a log of skipped short series; returns the evaluation.
     """
     out = run_dir(spark, "forecast_backtest")
-    rows = clean(spark, data_dir).where(F.col("type_name").isin(*LSTM_MEASURES))
+    rows = clean(spark, data_dir, for_fits=True).where(F.col("type_name").isin(*LSTM_MEASURES))
     sized = with_positions(rows)
     (sized.where(F.col("n") <= WINDOW + HORIZON).groupBy(*SERIES_KEY)
      .agg(F.any_value("n").alias("n"))
@@ -288,10 +288,10 @@ def _additive_fit(periods: int):
 
 def forecast_additive(spark: SparkSession, data_dir: str, periods: int = FUTURE_HOURS) -> DataFrame:
     """Trend + daily + weekly fit per additive-model series, history plus future hours."""
-    rows = clean(spark, data_dir).where(model_family() == "additive")
+    rows = clean(spark, data_dir, for_fits=True).where(model_family() == "additive")
     sized = rows.withColumn("n", F.count("*").over(series_window(order=False))).where(F.col("n") >= 2)
     inputs = sized.select(*SERIES_KEY, _epoch_hours(F.col("period")).alias("hour"), "value")
-    out = spread_series(inputs).groupBy(*SERIES_KEY).applyInPandas(_additive_fit(periods), _ADDITIVE_SCHEMA)
+    out = inputs.groupBy(*SERIES_KEY).applyInPandas(_additive_fit(periods), _ADDITIVE_SCHEMA)
     return out.select("name", "type_name", _from_epoch_hours(F.col("hour")).alias("ds"),
                       "yhat", "yhat_lower", "yhat_upper", "trend", "daily", "weekly",
                       "additive_terms")
