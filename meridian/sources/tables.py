@@ -72,8 +72,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_stream(spark: SparkSession, data_dir: str, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a landed table folder as a file stream (new files are new input)."""
+    """Read a landed table as a file stream; files landing later are new input.
+
+    The trailing glob lets the same call read a single landed file or a
+    folder of part files.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(data_dir, name))
+    return reader.parquet(table_path(data_dir, name) + "*")
