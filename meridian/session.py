@@ -22,6 +22,7 @@ DEFAULT_CONF = {
     "spark.sql.optimizer.windowGroupLimitThreshold": "5000",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.driver.memory": "8g",
 }
 
 
