@@ -184,24 +184,38 @@ def _label_sd(train: DataFrame) -> tuple[int, float]:
     return int(r["n"]), float(r["sd"] or 0.0)
 
 
-def estimator(name: str, n: int, sd: float):
+# MLlib solves the normal equations exactly up to this many features; wider
+# layouts use the iterative solver.
+NORMAL_SOLVER_MAX_FEATURES = 4096
+
+
+def n_features(features: DataFrame) -> int:
+    return int(features.schema["features"].metadata["ml_attr"]["num_attrs"])
+
+
+def estimator(name: str, n: int, sd: float, width: int = 0):
     """The MLlib estimator for one model name, penalties stated as in the objectives.
 
     MLlib minimises (1/2n)·RSS + λ(α‖w‖₁ + (1-α)/2‖w‖²) after scaling the label
     by its deviation, so a sum-of-squares ridge penalty a·‖w‖² maps to
     λ = a·sd/n, and the L2 part of an elastic net carries the same sd factor.
+    Penalised fits use the normal-equation solver when the layout is narrow
+    enough; least squares uses L-BFGS from zero, which converges to the
+    least-norm solution of the rank-deficient indicator layout.
     """
     common = dict(featuresCol="features", labelCol=LABEL, predictionCol="prediction")
     lin = dict(standardization=False, fitIntercept=True, maxIter=1000, tol=1e-12, **common)
+    solver = "normal" if width <= NORMAL_SOLVER_MAX_FEATURES else "l-bfgs"
     if name == "linear":
         return LinearRegression(regParam=0.0, solver="l-bfgs", **lin)
     if name == "ridge":
-        return LinearRegression(regParam=1.0 * sd / n, elasticNetParam=0.0, solver="l-bfgs", **lin)
+        return LinearRegression(regParam=1.0 * sd / n, elasticNetParam=0.0, solver=solver, **lin)
     if name == "lasso":
-        return LinearRegression(regParam=1.0, elasticNetParam=1.0, **lin)
+        return LinearRegression(regParam=1.0, elasticNetParam=1.0, solver=solver, **lin)
     if name == "elastic_net":
         l1, l2 = 1.0 * 0.5, 1.0 * 0.5 * sd
-        return LinearRegression(regParam=l1 + l2, elasticNetParam=l1 / (l1 + l2), **lin)
+        return LinearRegression(regParam=l1 + l2, elasticNetParam=l1 / (l1 + l2), solver=solver,
+                                **lin)
     if name == "extra_tree":
         return RandomForestRegressor(numTrees=1, bootstrap=False, featureSubsetStrategy="onethird",
                                      maxDepth=MAX_TREE_DEPTH, minInstancesPerNode=1, seed=SEED,
@@ -226,7 +240,7 @@ def _fit_predict(features: DataFrame, name: str) -> DataFrame:
     if name == "knn":
         return knn_predictions(train, test).select(KEY, "prediction")
     n, sd = _label_sd(train)
-    model = estimator(name, n, sd).fit(train)
+    model = estimator(name, n, sd, n_features(features)).fit(train)
     return model.transform(test).select(KEY, "prediction")
 
 
