@@ -85,12 +85,28 @@ def _first_vertices(shape: Column) -> Column:
         part, lambda ring: F.get(ring, 0))))
 
 
+def prepare(shape: Column) -> Column:
+    """A geometry with its edges and ring start vertices computed once.
+
+    Joins add this column on each side before pairing rows, so the nested
+    loops of the exact tests read precomputed arrays.
+    """
+    return F.struct(shape.alias("shape"), edges(shape).alias("edges"),
+                    _first_vertices(shape).alias("starts"),
+                    is_polygonal(shape).alias("polygonal"))
+
+
+def intersects_prepared(pa: Column, pb: Column) -> Column:
+    """Exact intersection test of two prepared geometries."""
+    edges_meet = F.exists(pa["edges"], lambda s: F.exists(pb["edges"], lambda t: segments_meet(s, t)))
+    a_in_b = pb["polygonal"] & F.exists(pa["starts"], lambda v: polygon_covers(pb["shape"], v))
+    b_in_a = pa["polygonal"] & F.exists(pb["starts"], lambda v: polygon_covers(pa["shape"], v))
+    return edges_meet | a_in_b | b_in_a
+
+
 def intersects(a: Column, b: Column) -> Column:
     """Exact intersection test of two geometries (boundary contact counts)."""
-    edges_meet = F.exists(edges(a), lambda s: F.exists(edges(b), lambda t: segments_meet(s, t)))
-    a_in_b = is_polygonal(b) & F.exists(_first_vertices(a), lambda v: polygon_covers(b, v))
-    b_in_a = is_polygonal(a) & F.exists(_first_vertices(b), lambda v: polygon_covers(a, v))
-    return edges_meet | a_in_b | b_in_a
+    return intersects_prepared(prepare(a), prepare(b))
 
 
 def _point_segment_d2(p, s):
@@ -107,8 +123,13 @@ def _segments_d2(s, t):
                    _point_segment_d2(t["a"], s), _point_segment_d2(t["b"], s))
 
 
+def distance_prepared(pa: Column, pb: Column) -> Column:
+    """Planar distance of two prepared geometries (0 when they intersect)."""
+    d2 = F.aggregate(pa["edges"], F.lit(float("inf")), lambda acc, s: F.aggregate(
+        pb["edges"], acc, lambda acc2, t: F.least(acc2, _segments_d2(s, t))))
+    return F.when(intersects_prepared(pa, pb), F.lit(0.0)).otherwise(F.sqrt(d2))
+
+
 def distance(a: Column, b: Column) -> Column:
     """Planar distance: 0 when the geometries intersect, else the closest approach."""
-    ea, eb = edges(a), edges(b)
-    d2 = F.array_min(F.flatten(F.transform(ea, lambda s: F.transform(eb, lambda t: _segments_d2(s, t)))))
-    return F.when(intersects(a, b), F.lit(0.0)).otherwise(F.sqrt(d2))
+    return distance_prepared(prepare(a), prepare(b))

@@ -80,29 +80,46 @@ def score_posts(posts: DataFrame, lexicon: DataFrame, id_col: str = "post_id",
 
 
 def compound_score(hits, mixed, but_pos, bangs):
-    """Score from the list of lexicon hits (pos, kind, val, caps) of one text."""
+    """Score from the list of lexicon hits (pos, kind, val, caps) of one text.
+
+    Each rule is one ``transform`` over the word hits, so every intermediate
+    value is a lambda variable and no sub-expression is repeated in the plan.
+    """
     d1, d2, d3 = BOOSTER_DAMPING
 
-    def word_value(x):
+    def before(x, kind):
+        return lambda h: (h["kind"] == kind) & (h["pos"] >= x["pos"] - 3) & (h["pos"] < x["pos"])
+
+    def caps(x):
         sign = F.signum(x["val"])
-        v = x["val"] + F.when(x["caps"] & mixed, F.lit(CAPS_INCREMENT) * sign).otherwise(0.0)
-        boosters = F.filter(hits, lambda b: (b["kind"] == "booster")
-                            & (b["pos"] >= x["pos"] - 3) & (b["pos"] < x["pos"]))
-        boost = F.aggregate(
-            boosters, F.lit(0.0),
-            lambda acc, b: acc + b["val"] * sign * F.when(x["pos"] - b["pos"] == 1, d1)
-            .when(x["pos"] - b["pos"] == 2, d2).otherwise(d3))
-        v = v + boost
-        negated = F.exists(hits, lambda n: (n["kind"] == "negation")
-                           & (n["pos"] >= x["pos"] - 3) & (n["pos"] < x["pos"]))
-        v = F.when(negated, v * NEGATION_SCALAR).otherwise(v)
-        return (F.when((but_pos >= 0) & (x["pos"] < but_pos), v * BUT_BEFORE)
-                .when((but_pos >= 0) & (x["pos"] > but_pos), v * BUT_AFTER)
-                .otherwise(v))
-
-    word_hits = F.filter(hits, lambda h: h["kind"] == "word")
-    s = F.aggregate(F.transform(word_hits, word_value), F.lit(0.0), lambda a, v: a + v)
-    s = F.when(s != 0, s + F.signum(s) * EXCLAMATION_INCREMENT
-               * F.least(bangs, F.lit(EXCLAMATION_MAX))).otherwise(s)
-    score = F.round(s / F.sqrt(s * s + NORMALISATION_ALPHA), 4)
-    return F.when(F.size(word_hits) == 0, F.lit(0.0)).otherwise(score)
+        bonus = F.when(x["caps"] & mixed, F.lit(CAPS_INCREMENT) * sign).otherwise(0.0)
+        return F.struct(x["pos"].alias("pos"), sign.alias("sign"), (x["val"] + bonus).alias("v"))
+
+    def boost(x):
+        add = F.aggregate(F.filter(hits, before(x, "booster")), F.lit(0.0),
+                          lambda acc, b: acc + b["val"] * x["sign"] * F.when(
+                              x["pos"] - b["pos"] == 1, d1).when(x["pos"] - b["pos"] == 2, d2)
+                          .otherwise(d3))
+        return F.struct(x["pos"].alias("pos"), (x["v"] + add).alias("v"))
+
+    def negate(x):
+        return F.struct(x["pos"].alias("pos"), F.when(
+            F.exists(hits, before(x, "negation")), x["v"] * NEGATION_SCALAR)
+            .otherwise(x["v"]).alias("v"))
+
+    def contrast(x):
+        return (F.when((but_pos >= 0) & (x["pos"] < but_pos), x["v"] * BUT_BEFORE)
+                .when((but_pos >= 0) & (x["pos"] > but_pos), x["v"] * BUT_AFTER)
+                .otherwise(x["v"]))
+
+    words = F.filter(hits, lambda h: h["kind"] == "word")
+    values = F.transform(F.transform(F.transform(F.transform(words, caps), boost), negate), contrast)
+
+    def finish(s):
+        s2 = F.when(s != 0, s + F.signum(s) * EXCLAMATION_INCREMENT
+                    * F.least(bangs, F.lit(EXCLAMATION_MAX))).otherwise(s)
+        return s2
+
+    total = F.aggregate(values, F.lit(0.0), lambda a, v: a + v, finish)
+    return F.aggregate(F.array(total), F.lit(0.0), lambda a, s: s,
+                       lambda s: F.round(s / F.sqrt(s * s + NORMALISATION_ALPHA), 4))

@@ -14,12 +14,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meridian.functions.geometry import bbox
-from meridian.functions.predicates import distance, intersects, polygon_covers
+from meridian.functions.predicates import (
+    distance_prepared, intersects_prepared, polygon_covers, prepare)
 from meridian.session import run_dir
 
 GRID_DEGREES = 0.5
@@ -42,6 +43,19 @@ def _boxed(df: DataFrame, shape_col: str, prefix: str, size: float, pad=None) ->
         "*", F.col("_cell.gx").alias("gx"), F.col("_cell.gy").alias("gy")).drop("_cell")
 
 
+def _box_gap(a, b):
+    """Least distance between two boxes (0 when they overlap): a lower bound."""
+    dx = F.greatest(b["xmin"] - a["xmax"], a["xmin"] - b["xmax"], F.lit(0.0))
+    dy = F.greatest(b["ymin"] - a["ymax"], a["ymin"] - b["ymax"], F.lit(0.0))
+    return F.sqrt(dx * dx + dy * dy)
+
+
+def _vertex_gap(pa, pb):
+    """Distance between the first vertices of two prepared shapes: an upper bound."""
+    va, vb = F.get(pa["starts"], 0), F.get(pb["starts"], 0)
+    return F.sqrt((va["x"] - vb["x"]) ** 2 + (va["y"] - vb["y"]) ** 2)
+
+
 def _overlap_owner(lbox, rbox, size: float, lpad=None):
     lpad = F.lit(0.0) if lpad is None else lpad
     lx0, ly0 = lbox["xmin"] - lpad, lbox["ymin"] - lpad
@@ -59,11 +73,11 @@ def intersection_join(left: DataFrame, right: DataFrame, left_shape: str, right_
 
     Column names other than the shapes must differ between the sides.
     """
-    lb = _boxed(left, left_shape, "_l", size)
-    rb = _boxed(right, right_shape, "_r", size)
+    lb = _boxed(left, left_shape, "_l", size).withColumn("_lp", prepare(F.col(left_shape)))
+    rb = _boxed(right, right_shape, "_r", size).withColumn("_rp", prepare(F.col(right_shape)))
     pairs = lb.join(rb.hint("shuffle_hash"), ["gx", "gy"]).where(_overlap_owner(F.col("_lbox"), F.col("_rbox"), size))
-    return pairs.where(intersects(F.col(left_shape), F.col(right_shape))) \
-        .drop("gx", "gy", "_lbox", "_rbox")
+    return pairs.where(intersects_prepared(F.col("_lp"), F.col("_rp"))) \
+        .drop("gx", "gy", "_lbox", "_rbox", "_lp", "_rp")
 
 
 def covering_join(points: DataFrame, polygons: DataFrame, x: str, y: str, polygon_shape: str,
@@ -92,35 +106,54 @@ def nearest_join(left: DataFrame, right: DataFrame, left_key: Sequence[str], lef
     Adds a ``distance`` column.
     """
     spark = left.sparkSession
-    ext = right.select(bbox(F.col(right_shape)).alias("b")).agg(
-        F.min("b.xmin").alias("x0"), F.min("b.ymin").alias("y0"),
-        F.max("b.xmax").alias("x1"), F.max("b.ymax").alias("y1"),
+    out = run_dir(spark, job)
+    # The right side is read once, with its boxes, and reused by every round.
+    right.withColumn("_rbox", bbox(F.col(right_shape))).write.parquet(f"{out}/right")
+    right = spark.read.parquet(f"{out}/right")
+    ext = right.agg(
+        F.min("_rbox.xmin").alias("x0"), F.min("_rbox.ymin").alias("y0"),
+        F.max("_rbox.xmax").alias("x1"), F.max("_rbox.ymax").alias("y1"),
         F.count("*").alias("n")).first()
     if ext["x0"] is None:
-        schema = T.StructType(left.schema.fields + right.schema.fields
+        schema = T.StructType(left.schema.fields + [f for f in right.schema.fields if f.name != "_rbox"]
                               + [T.StructField("distance", T.DoubleType())])
         return spark.createDataFrame([], schema)
     # Sparse right sides get coarser cells, so that the first round's search
     # box already holds a few right geometries on average.
     area = max((ext["x1"] - ext["x0"]) * (ext["y1"] - ext["y0"]), 0.0)
     size = max(size, 2.0 * (area / max(ext["n"], 1)) ** 0.5)
-    out = run_dir(spark, job)
-    rb = _boxed(right, right_shape, "_r", size)
+    cells = _cells(F.col("_rbox"), size)
+    rb = (right.withColumn("_cell", F.explode(cells))
+          .select("*", F.col("_cell.gx").alias("gx"), F.col("_cell.gy").alias("gy")).drop("_cell")
+          .withColumn("_rp", prepare(F.col(right_shape))))
     pending_path = f"{out}/pending_0"
     left.withColumn("_lbox", bbox(F.col(left_shape))).write.parquet(pending_path)
     radius, rnd = size, 0
+    tasks = max(spark.sparkContext.defaultParallelism * 2, 1)
     cand = None
     while True:
         pending = spark.read.parquet(pending_path)
         if pending.limit(1).count() == 0:
             break
         pad = F.lit(radius)
-        lb = pending.withColumn("_cell", F.explode(_cells(F.col("_lbox"), size, pad))).select(
-            "*", F.col("_cell.gx").alias("gx"), F.col("_cell.gy").alias("gy")).drop("_cell")
-        cand = (lb.join(rb.hint("shuffle_hash"), ["gx", "gy"])
-                .where(_overlap_owner(F.col("_lbox"), F.col("_rbox"), size, pad))
-                .withColumn("distance", distance(F.col(left_shape), F.col(right_shape)))
-                .drop("gx", "gy", "_rbox"))
+        lb = (pending.withColumn("_lp", prepare(F.col(left_shape)))
+              .withColumn("_cell", F.explode(_cells(F.col("_lbox"), size, pad))).select(
+                  "*", F.col("_cell.gx").alias("gx"), F.col("_cell.gy").alias("gy")).drop("_cell"))
+        # Exact distances dominate the cost; spread the candidate pairs evenly
+        # over the cores before computing them.
+        pairs = (lb.join(rb.hint("shuffle_hash"), ["gx", "gy"])
+                 .where(_overlap_owner(F.col("_lbox"), F.col("_rbox"), size, pad)))
+        # A pair whose boxes are farther apart than some vertex-to-vertex
+        # distance of another pair of the same left row cannot be nearest.
+        bounded = (pairs.withColumn("_lo", _box_gap(F.col("_lbox"), F.col("_rbox")))
+                   .withColumn("_hi", _vertex_gap(F.col("_lp"), F.col("_rp")))
+                   .withColumn("_cut", F.min("_hi").over(Window.partitionBy(*left_key)))
+                   .where(F.col("_lo") <= F.col("_cut")))
+        # Exact distances dominate the cost; spread the remaining pairs evenly
+        # over the cores before computing them.
+        cand = (bounded.repartition(tasks)
+                .withColumn("distance", distance_prepared(F.col("_lp"), F.col("_rp")))
+                .drop("gx", "gy", "_rbox", "_rp", "_lp", "_lo", "_hi", "_cut"))
         cand.write.parquet(f"{out}/candidates_{rnd}")
         cand = spark.read.parquet(f"{out}/candidates_{rnd}")
         best = cand.groupBy(*left_key).agg(F.min("distance").alias("_best"))

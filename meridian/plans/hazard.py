@@ -20,7 +20,7 @@ from meridian.operators.joins import broadcast_if_small
 from meridian.operators.spatial import covering_join, intersection_join, nearest_join
 from meridian.session import run_dir
 from meridian.sources.alerts import (
-    IMMEDIATE, SEVERE, alert_codes, alert_features, severe_alerts, split_fetches)
+    IMMEDIATE, SEVERE, alert_codes, alert_features, classify_fetches, severe_alerts, split_fetches)
 from meridian.sources.csv_io import read_csv, write_csv
 from meridian.sources.geo_tables import (
     latest_cell_forecasts, plants, split_areas, split_forecasts)
@@ -275,12 +275,14 @@ def publish_pairs(pairs: DataFrame, topic: str) -> None:
 
 def hazard_exposure_job(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
     """Run the whole job, writing each stage table under ``out``."""
-    fetches = read_table(spark, data_dir, "alert_fetches")
-    good, bad = split_fetches(fetches)
+    # The quarantine and the alerts both come from one parse of the bodies.
+    flagged = classify_fetches(read_table(spark, data_dir, "alert_fetches")).persist()
+    good, bad = split_fetches(flagged, classified=True)
     bad.write.mode("overwrite").parquet(f"{out}/quarantine")
     feats = alert_features(good).where((F.col("severity") == SEVERE)
                                        & (F.col("urgency") == IMMEDIATE))
     distinct_on(feats, ["fetch_id", "alert_id"]).write.mode("overwrite").parquet(f"{out}/alerts")
+    flagged.unpersist()
     alerts = spark.read.parquet(f"{out}/alerts")
     alert_areas(alerts, _areas(spark, data_dir)).write.mode("overwrite").parquet(f"{out}/areas")
     areas = spark.read.parquet(f"{out}/areas")

@@ -35,20 +35,32 @@ def utc_instant(text):
     return text.try_cast("timestamp")
 
 
-def fetch_problem(status, body):
-    features = F.get_json_object(body, "$.features")
+def fetch_problem(status, body, doc):
+    """Why a fetch is unusable, or null.  The body is parsed once (``doc``);
+    the text is re-read only to tell a malformed body from one lacking features."""
     return (F.when(status != 200, F.concat(F.lit("status "), status.cast("string")))
             .when(body.isNull(), "null body")
-            .when(F.get_json_object(body, "$").isNull(), "unparseable body")
-            .when(features.isNull() | ~F.trim(features).startswith("["), "no features array"))
+            .when(doc["features"].isNull(), F.when(
+                F.get_json_object(body, "$").isNull(), "unparseable body")
+                .otherwise("no features array")))
 
 
-def split_fetches(fetches: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(usable fetches with parsed body, quarantine with fetch_id and reason)."""
+def classify_fetches(fetches: DataFrame) -> DataFrame:
+    """Each fetch once, with its parsed body ``doc`` and a ``reason`` if unusable."""
     once = distinct_on(fetches, ["fetch_id"])
-    flagged = once.withColumn("reason", fetch_problem(F.col("status"), F.col("body")))
-    good = (flagged.where(F.col("reason").isNull())
-            .withColumn("doc", F.from_json("body", ALERT_BODY)).drop("reason"))
+    parsed = once.withColumn("doc", F.when(F.col("status") == 200,
+                                           F.from_json("body", ALERT_BODY)))
+    return parsed.withColumn("reason", fetch_problem(F.col("status"), F.col("body"),
+                                                     F.col("doc")))
+
+
+def split_fetches(fetches: DataFrame, classified: bool = False) -> tuple[DataFrame, DataFrame]:
+    """(usable fetches with parsed body, quarantine with fetch_id and reason).
+
+    ``classified`` says ``fetches`` already went through :func:`classify_fetches`.
+    """
+    flagged = fetches if classified else classify_fetches(fetches)
+    good = flagged.where(F.col("reason").isNull()).drop("reason")
     bad = flagged.where(F.col("reason").isNotNull()).select(
         "fetch_id", "state", "fetched_at", "status", "reason")
     return good, bad

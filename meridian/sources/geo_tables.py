@@ -68,8 +68,9 @@ def split_forecasts(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     periods = F.col("doc.properties.periods")
     reason = (F.when(F.col("status") != 200, F.concat(F.lit("status "), F.col("status").cast("string")))
               .when(F.col("body").isNull(), "null body")
-              .when(F.get_json_object("body", "$").isNull(), "unparseable body")
-              .when(F.coalesce(F.size(periods), F.lit(-1)) < 1, "no periods"))
+              .when(F.coalesce(F.size(periods), F.lit(-1)) < 1, F.when(
+                  F.get_json_object("body", "$").isNull(), "unparseable body")
+                  .otherwise("no periods")))
     flagged = parsed.withColumn("reason", reason)
     first = F.get(periods, 0)
     good = flagged.where(F.col("reason").isNull()).select(
