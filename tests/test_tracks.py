@@ -1,6 +1,7 @@
 import hashlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from meridian.operators.categorical import dense_index, md5_split
@@ -25,10 +26,13 @@ def test_dense_index_code_point_order(spark):
     assert got == {v: i for i, v in enumerate(want)}
 
 
-def test_knn_exact_matches_brute_force(spark):
+@pytest.mark.parametrize("scales,hot", [((1.0, 5.0, 0.2), False), ((5.0, 5.0, 0.2), True)])
+def test_knn_exact_matches_brute_force(spark, scales, hot):
     rng = np.random.default_rng(3)
     n_train, n_test = 120, 40
-    X = rng.normal(size=(n_train + n_test, 3)) * [1.0, 5.0, 0.2]
+    X = rng.normal(size=(n_train + n_test, 3)) * list(scales)
+    if hot:
+        X[::3, 0] = 1.5  # one value shared by a third of the rows
     X[5] = X[6]  # a tie between two training rows
     cats = rng.choice(["p", "q", "r"], n_train + n_test)
     cats[-1] = "unseen"
