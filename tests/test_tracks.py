@@ -34,8 +34,10 @@ def test_knn_exact_matches_brute_force(spark, scales, hot):
     if hot:
         X[::3, 0] = 1.5  # one value shared by a third of the rows
     X[5] = X[6]  # a tie between two training rows
+    X[10:20] = X[9]  # many copies of one training row
     cats = rng.choice(["p", "q", "r"], n_train + n_test)
     cats[-1] = "unseen"
+    cats[10:20] = cats[9]
     y = rng.normal(size=n_train + n_test)
     rows = [(i, float(y[i]), *map(float, X[i]), str(cats[i])) for i in range(n_train + n_test)]
     df = spark.createDataFrame(rows, "id bigint, label double, a double, b double, c double, g string")
