@@ -19,6 +19,7 @@ _CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "timestampFormat": TIMESTAMP_FORMAT,
+    "timeZone": "UTC",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
