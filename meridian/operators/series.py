@@ -17,6 +17,21 @@ HORIZON = 72
 _NUMBER = r"^\s*[-+]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][-+]?[0-9]+)?\s*$"
 
 
+def in_range(df: DataFrame, start: str | None = None, end: str | None = None,
+             col: str = "period") -> DataFrame:
+    """Rows whose ``col`` lies in [start, end), bounds given as ISO text.
+
+    The comparison is on the landed text form, so it reaches the Parquet scan
+    as a pushed filter (and prunes partitions when the table is stored by
+    period).
+    """
+    if start is not None:
+        df = df.where(F.col(col) >= F.lit(start))
+    if end is not None:
+        df = df.where(F.col(col) < F.lit(end))
+    return df
+
+
 def parse_value(col: Column) -> Column:
     """A decimal number given as text, as double; anything else gives null."""
     return F.when(col.rlike(_NUMBER), col.cast("double"))
