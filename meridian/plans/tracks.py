@@ -141,11 +141,10 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = split_rows(spark, data_dir)
     train = rows.where(F.col("split") == "train")
     genre_mean = train.groupBy("genre").agg(F.avg(LABEL).alias("g_mean"))
-    overall = train.agg(F.avg(LABEL).alias("all_mean"))
+    overall = train.agg(F.avg(LABEL)).first()[0]
     pred = (rows.where(F.col("split") == "test")
             .join(broadcast_if_small(genre_mean), "genre", "left")
-            .crossJoin(F.broadcast(overall))
-            .withColumn("prediction", F.coalesce("g_mean", "all_mean")))
+            .withColumn("prediction", F.coalesce(F.col("g_mean"), F.lit(overall))))
     return metrics(pred.withColumn("model", F.lit("genre_mean"))).select(
         "model", "rows", "r2", "rmse", "mae")
 
