@@ -70,7 +70,11 @@ def plant_area_pairs(plant_rows: DataFrame, areas: DataFrame) -> DataFrame:
 
 def alert_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Severe alerts per fetch with UTC times; failed fetches quarantined."""
-    out = run_dir(spark, "alert_ingest")
+    return alert_ingest_job(spark, data_dir, run_dir(spark, "alert_ingest"))
+
+
+def alert_ingest_job(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """Write the quarantine and alert tables under ``out``; a rerun replaces them."""
     good, bad = split_fetches(read_table(spark, data_dir, "alert_fetches"))
     bad.write.mode("overwrite").parquet(f"{out}/quarantine")
     feats = alert_features(good).where(F.col("severity") == SEVERE)

@@ -34,3 +34,26 @@ def test_alert_sightings_stream(spark, sf0001):
     rows = jobs.alert_stream_ingest(spark, sf0001).collect()
     assert len({(r.state, r.alert_id) for r in rows}) == len(rows)
     assert all(r.first_seen <= r.last_seen and r.fetches >= 1 for r in rows)
+
+
+def test_hazard_rerun_publishes_nothing_twice(spark, data_root, tmp_path):
+    import os
+    from meridian.plans import hazard
+    sf = os.path.join(data_root, "sf0.1")
+    out = str(tmp_path / "hazard")
+    first = {tuple(r) for r in hazard.hazard_exposure_job(spark, sf, out).collect()}
+    again = {tuple(r) for r in hazard.hazard_exposure_job(spark, sf, out).collect()}
+    topic = spark.read.parquet(f"{out}/topic")
+    assert first == again and len(first) > 0
+    assert topic.count() == topic.select("element_type", "osmid", "cell_id").distinct().count() == len(first)
+    decoded = topic.select(F.from_json(F.decode("value", "UTF-8"),
+                                       "asset_name string, detailed_forecast string").alias("m"))
+    assert decoded.where(F.col("m.detailed_forecast").isNull()).count() == 0
+
+
+def test_alert_ingest_rerun_replaces(spark, sf0001, tmp_path):
+    from meridian.plans import hazard
+    out = str(tmp_path / "alerts")
+    a = hazard.alert_ingest_job(spark, sf0001, out).count()
+    b = hazard.alert_ingest_job(spark, sf0001, out).count()
+    assert a == b == spark.read.parquet(f"{out}/alerts").count()
