@@ -212,3 +212,29 @@ def posts_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{run_dir(spark, 'posts_csv')}/posts_csv"
     write_csv(read_table(spark, data_dir, "posts"), path)
     return read_csv(spark, path, SCHEMAS["posts"])
+
+
+def utc_week(ts):
+    """Monday of the UTC week of an instant."""
+    day = utc_day(ts)
+    return F.date_sub(day, (F.dayofweek(day) + 5) % 7)
+
+
+def outlet_topic_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly share of each followed outlet's English posts that match each topic.
+
+    One row per outlet, topic and UTC week (starting Monday) with at least one
+    match: ``posts`` matched, ``total`` English posts of the outlet that week,
+    and ``share`` = posts / total.  No per-pair cap applies, so coverage can be
+    compared across outlets of different volume.
+    """
+    outlets = read_table(spark, data_dir, "outlets").select("account")
+    posts = (unique_posts(spark, data_dir).where(F.col("lang") == "en")
+             .join(broadcast_if_small(outlets), "account", "left_semi")
+             .withColumn("week", utc_week(F.col("created_at"))))
+    totals = posts.groupBy("account", "week").agg(F.count("*").alias("total"))
+    matched = (posts.join(topic_matches(posts, read_table(spark, data_dir, "topics")), "post_id")
+               .groupBy("account", "topic", "week").agg(F.count("*").alias("posts")))
+    return (matched.join(totals, ["account", "week"])
+            .select(F.col("account").alias("agency"), "topic", "week", "posts", "total",
+                    (F.col("posts") / F.col("total")).alias("share")))
