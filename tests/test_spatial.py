@@ -127,3 +127,11 @@ def test_covering_join_counts_edges(spark):
     polys = spark.createDataFrame([(1, DONUT)], f"cid int, shape {GEOMETRY_DDL}")
     got = {r.pid for r in covering_join(pts, polys, "x", "y", "shape").collect()}
     assert got == {"p", "r"}
+
+
+def test_spatial_plans_have_no_nested_loops(spark, sf0001):
+    from meridian.plans import hazard
+    for df in (hazard.assets_in_alert_areas(spark, sf0001), hazard.asset_cell_forecast(spark, sf0001)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
