@@ -42,3 +42,25 @@ def limit_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n
     col = position_col or "_rn"
     out = df.withColumn(col, F.row_number().over(w)).where(F.col(col) <= n)
     return out if position_col else out.drop(col)
+
+
+def merge_intervals(df: DataFrame, keys: Sequence[str], start: str, end: str,
+                    count_distinct: str | None = None) -> DataFrame:
+    """Merge overlapping or touching [start, end) intervals per key.
+
+    Gaps-and-islands: within a key, ordered by start, an interval opens a new
+    island when it starts after every earlier interval has ended; a running
+    sum of those openings numbers the islands.  Returns ``keys``,
+    ``interval_start``, ``interval_end`` and, if asked, the number of
+    distinct ``count_distinct`` values per island.
+    """
+    w = Window.partitionBy(*keys).orderBy(start, end)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    opened = F.when(F.max(end).over(before).isNull() | (F.col(start) > F.max(end).over(before)), 1) \
+        .otherwise(0)
+    islands = (df.withColumn("_open", opened)
+               .withColumn("_island", F.sum("_open").over(w.rowsBetween(Window.unboundedPreceding, 0))))
+    aggs = [F.min(start).alias("interval_start"), F.max(end).alias("interval_end")]
+    if count_distinct:
+        aggs.append(F.count_distinct(count_distinct).alias(count_distinct + "s"))
+    return islands.groupBy(*keys, "_island").agg(*aggs).drop("_island")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from meridian.functions.geometry import centroid
 from meridian.functions.text import wrap_text
-from meridian.operators.dedup import distinct_on, first_per_key
+from meridian.operators.dedup import distinct_on, first_per_key, merge_intervals
 from meridian.operators.joins import broadcast_if_small
 from meridian.operators.spatial import covering_join, intersection_join, nearest_join
 from meridian.session import run_dir
@@ -306,3 +306,25 @@ def hazard_exposure_job(spark: SparkSession, data_dir: str, out: str) -> DataFra
 def hazard_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plants under immediate severe alerts with their nearest cell's forecast."""
     return hazard_exposure_job(spark, data_dir, run_dir(spark, "hazard_exposure"))
+
+
+def plant_alert_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each plant was under a severe alert, as merged time intervals.
+
+    An alert covers a plant when the plant touches an area the alert names;
+    its interval runs from onset (or sent, when onset is missing) to ends.
+    Alerts without an end or with an empty interval are left out.  Overlapping
+    or touching intervals of one plant merge; ``alert_ids`` counts the
+    distinct alerts in each merged interval.
+    """
+    alerts = _alerts(spark, data_dir)
+    pairs = exposed_pairs(spark, data_dir).select(*PLANT_KEY, "name", "code").distinct()
+    spans = (alert_codes(alerts).select("code", "alert_id",
+                                        F.coalesce("onset", "sent").alias("start"),
+                                        F.col("ends").alias("end"))
+             .where(F.col("start").isNotNull() & F.col("end").isNotNull()
+                    & (F.col("end") > F.col("start"))).distinct())
+    covered = pairs.join(spans, "code").select(*PLANT_KEY, "name", "alert_id", "start", "end")
+    merged = merge_intervals(covered, [*PLANT_KEY, "name"], "start", "end", "alert_id")
+    return merged.select(*PLANT_KEY, "name", "interval_start", "interval_end",
+                         F.col("alert_ids").cast("bigint"))
