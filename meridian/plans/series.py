@@ -295,3 +295,21 @@ def forecast_additive(spark: SparkSession, data_dir: str, periods: int = FUTURE_
     return out.select("name", "type_name", _from_epoch_hours(F.col("hour")).alias("ds"),
                       "yhat", "yhat_lower", "yhat_upper", "trend", "daily", "weekly",
                       "additive_terms")
+
+
+def series_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours whose reading falls outside its series' fitted 80% interval.
+
+    Uses the additive fit of each additive-model series over its own history
+    (no future hours); ``direction`` tells whether the reading is above or
+    below the interval.
+    """
+    fitted = forecast_additive(spark, data_dir, periods=0)
+    actual = clean(spark, data_dir).select(F.col("respondent").alias("name"), "type_name",
+                                           F.col("period").alias("ds"), "value")
+    joined = fitted.join(actual, ["name", "type_name", "ds"])
+    direction = (F.when(F.col("value") > F.col("yhat_upper"), "high")
+                 .when(F.col("value") < F.col("yhat_lower"), "low"))
+    return (joined.withColumn("direction", direction).where(F.col("direction").isNotNull())
+            .select(F.col("name").alias("respondent"), "type_name", F.col("ds").alias("period"),
+                    "value", "yhat", "yhat_lower", "yhat_upper", "direction"))

@@ -81,3 +81,13 @@ def test_lstm_gradient_check():
 def test_lstm_forecast_ignores_test_values(spark, sf0001):
     a = series.forecast_lstm_single(spark, sf0001).orderBy("respondent", "type_name", "period").collect()
     assert all(math.isfinite(r.forecast) for r in a)
+
+
+def test_anomalies_lie_outside_interval(spark, sf001):
+    rows = series.series_anomalies(spark, sf001).collect()
+    assert rows
+    for r in rows:
+        if r.direction == "high":
+            assert r.value > r.yhat_upper
+        else:
+            assert r.direction == "low" and r.value < r.yhat_lower
