@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from meridian.functions.geometry import SUPPORTED_SRIDS, polygon_from_ring, to_degrees
 from meridian.functions.text import strip_leading_zeros
-from meridian.operators.dedup import distinct_on, first_per_key
+from meridian.operators.dedup import first_per_key
 
 # Map-feature tags widened into columns: (tag key, column name).
 ASSET_TAGS = (("name", "name"), ("operator", "operator"), ("plant:source", "plant_source"),

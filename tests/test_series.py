@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from meridian.operators.additive import fit_forecast
@@ -43,7 +44,7 @@ def test_recursive_linear_law(spark, sf001):
     f = series.forecast_recursive_linear(spark, sf001)
     split = series.series_holdout_split(spark, sf001)
     start = (split.where("split = 'train'").withColumn("n_train", F.max("pos").over(
-        __import__("pyspark.sql").sql.Window.partitionBy("respondent", "type_name")))
+        Window.partitionBy("respondent", "type_name")))
         .where(F.col("pos") > F.col("n_train") - 24)
         .groupBy("respondent", "type_name").agg(F.min("value").alias("lo"), F.max("value").alias("hi")))
     bad = f.join(start, ["respondent", "type_name"]).where(
