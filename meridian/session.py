@@ -7,6 +7,8 @@ executor can be replaced without losing state.
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
 import uuid
 
@@ -67,3 +69,12 @@ def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint root."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/meridian/{job}/{uuid.uuid4().hex}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let every executor import this package, once per session."""
+    context = spark.sparkContext
+    if not any(name.endswith("/meridian.zip") for name in context.listFiles):
+        root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+        folder = os.path.realpath(tempfile.mkdtemp(prefix="meridian-"))
+        context.addPyFile(shutil.make_archive(f"{folder}/meridian", "zip", root, "meridian"))
