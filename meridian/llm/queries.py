@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meridian.llm import line_quality, secret_scan, sequence_packing, token_planes, web_archive
+from meridian.llm import line_quality, secret_scan, sequence_packing, shingle_join, token_planes, web_archive
 from meridian.session import run_dir
 
 
@@ -66,3 +66,8 @@ def archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
     records = web_archive.read_archives(spark, path, payload=False).where("record_type is not null")
     return records.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
                           page("refers_to").alias("refers_to"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of near-duplicates that every document belongs to."""
+    return shingle_join.link_documents(_documents(spark, data_dir))
