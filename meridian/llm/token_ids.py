@@ -17,7 +17,7 @@ import pyarrow as pa
 
 from meridian.llm import textbytes as tb
 
-MAX_RUNS = 1_000_000  # remembered per worker process; the memory is emptied when full
+MAX_RUNS = 600_000  # remembered per worker process; the memory is emptied when full
 
 # Bytes of letters: ASCII, and the two-byte characters À to ɏ (all letters but × and ÷).
 _LETTER = np.zeros(256, dtype=bool)
