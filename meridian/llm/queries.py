@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meridian.llm import line_quality, secret_scan, sequence_packing, shingle_join, token_planes, web_archive
+from meridian.llm import (contamination, line_quality, secret_scan, sequence_packing, shingle_join, token_planes,
+                           toxicity, web_archive)
 from meridian.session import run_dir
 
 
@@ -71,3 +72,13 @@ def archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group of near-duplicates that every document belongs to."""
     return shingle_join.link_documents(_documents(spark, data_dir))
+
+
+def benchmark_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test items that each document holds, as they are or edited."""
+    return contamination.find_copies(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calibrated toxicity of every document."""
+    return toxicity.score_toxicity(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet"))
