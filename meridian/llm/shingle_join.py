@@ -11,8 +11,8 @@ an indexed entry:
 * if no rare shingle is shared, sets differ only so much in the frequent class
   that one of the first ``n // 2 + 1`` neighbouring pairs is common to both.
 
-Candidates are verified exactly.  Large groups are first linked to one member;
-only members that this leaves apart are compared with each other.
+Candidates are verified exactly.  Large groups are first compared with a few of
+their members; only documents that this leaves apart are compared in full.
 """
 
 from __future__ import annotations
@@ -31,6 +31,8 @@ from meridian.session import run_dir, ship_package
 
 SHINGLE = 5  # words
 RARE = 24  # a shingle of more documents belongs to the frequent class
+ROUNDS = 2  # of comparing with single members before the rest is compared in full
+PIVOTS = 8  # different members that a large group is compared with in a round
 _TEXTS = 4096  # texts in a slice; their numbers take the low 12 bits of a packed shingle
 _NUMBER = np.uint64(_TEXTS - 1)
 _DOCS_PER_BUCKET = 2048
@@ -117,23 +119,25 @@ def _count(group: pd.DataFrame) -> pd.DataFrame:
     return replies.where(replies.notna(), None)
 
 
-def signatures(shingles: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
-    """Index entries of a set, from its shared shingles and their numbers of sets.
+def signatures(shingles: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Index entries of a set and their places, from its shared shingles and their numbers of sets.
 
     Shingles of no other set come first in the order; they fill the prefix but
-    need no entry.
+    need no entry.  If the first entry that two sets share is a single shingle,
+    their overlap lies behind its place; combinations have place 0.
     """
     alone, needed = size - len(shingles), size // 4 + 1
     if alone >= needed:
-        return np.zeros(0, dtype=np.uint64)
+        return np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int32)
     order = np.lexsort((shingles, counts))
     ranked, rare = shingles[order], int((counts <= RARE).sum())
     if alone + rare >= needed:
-        return ranked[:needed - alone]
+        return ranked[:needed - alone], np.arange(alone, needed, dtype=np.int32)
     frequent = ranked[rare:]
     pairs = tb.windows(frequent, 2)[:max(1, size // 2 + 1 - 2 * (alone + rare))]
     # A set of one frequent shingle has no pair; its only equals are copies.
-    return np.concatenate([ranked[:rare], pairs])
+    places = np.concatenate([np.arange(alone, alone + rare), np.zeros(len(pairs), np.int64)])
+    return np.concatenate([ranked[:rare], pairs]), places.astype(np.int32)
 
 
 def _index(group: pd.DataFrame) -> pd.DataFrame:
@@ -148,13 +152,14 @@ def _index(group: pd.DataFrame) -> pd.DataFrame:
     order = np.lexsort((packed, which))
     packed, counts = packed[order] >> np.uint64(12), counts[order]
     edges = np.concatenate([[0], np.cumsum(np.bincount(which, minlength=len(keys)))])
-    entries, sets = [None] * len(keys), [None] * len(keys)
+    entries, places, sets = [None] * len(keys), [None] * len(keys), [None] * len(keys)
     for i in np.flatnonzero(lone & (sizes - np.diff(edges) < sizes // 4 + 1) & (sizes > 0)):
         a, b = edges[i], edges[i + 1]
-        entries[i] = signatures(packed[a:b], counts[a:b], int(sizes[i])).view(np.int64)
+        found, places[i] = signatures(packed[a:b], counts[a:b], int(sizes[i]))
+        entries[i] = found.view(np.int64)
         sets[i] = packed[a:b].view(np.int64)
     return pd.DataFrame({"doc_id": pd.array(list(facts["ids"]), dtype="Int64"), "key": keys, "n_shingles": sizes,
-                         "entries": entries, "shared": sets})
+                         "entries": entries, "places": places, "shared": sets})
 
 
 def components(edges: DataFrame, folder: str) -> DataFrame:
@@ -196,19 +201,21 @@ def link_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     ship_package(spark)
     counted = _spread(docs, buckets).groupBy("bucket").applyInPandas(_count, _REPLY)
     counted.groupBy("slice").applyInPandas(
-        _index, "doc_id long, key long, n_shingles long, entries array<long>, shared array<long>"
+        _index, "doc_id long, key long, n_shingles long, entries array<long>, places array<int>, "
+        "shared array<long>"
     ).write.parquet(f"{folder}/documents")
     indexed = spark.read.parquet(f"{folder}/documents")
 
     # Distinct sets only; equal keys are equal sets.
     sets = indexed.where("size(entries) > 0").dropDuplicates(["key"]).select(
-        "key", F.col("n_shingles").alias("n"), "entries", "shared")
+        "key", F.col("n_shingles").alias("n"), "entries", "places", "shared")
     sets.write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
-    entries = sets.select(F.explode(F.array_distinct("entries")).alias("entry"), "key", "n")
-    met = entries.groupBy("entry").agg(F.min("key").alias("pivot"), F.max("key").alias("last")).where("pivot != last")
-    entries.join(met.select("entry", "pivot"), "entry").write.parquet(f"{folder}/entries")
-    entries = spark.read.parquet(f"{folder}/entries")
+    entries = sets.select("key", "n", F.explode(F.arrays_zip("entries", "places")).alias("e")).select(
+        F.col("e.entries").alias("entry"), F.col("e.places").alias("place"), "key", "n")
+    met = entries.groupBy("entry").agg(F.min("key").alias("x"), F.max("key").alias("y")).where("x != y")
+    entries.join(met.select("entry"), "entry").write.parquet(f"{folder}/entries")
+    entries = spark.read.parquet(f"{folder}/entries").withColumn("label", F.col("key"))
 
     def verify(pairs: DataFrame, name: str) -> DataFrame:
         left = sets.select(F.col("key").alias("a"), F.col("n").alias("n_a"), F.col("shared").alias("set_a"))
@@ -218,22 +225,30 @@ def link_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
          .where("100 * common >= 75 * (n_a + n_b - common)").select("a", "b").write.parquet(f"{folder}/{name}"))
         return spark.read.parquet(f"{folder}/{name}")
 
-    star = entries.where("key != pivot").select(F.col("pivot").alias("a"), F.col("key").alias("b")).distinct()
-    links = verify(star, "links_to_pivots")
-    label = components(links, f"{folder}/first")
-
-    # Entries whose documents are still apart: compare those of different components.
-    apart = entries.join(label.withColumnRenamed("node", "key"), "key", "left").withColumn(
-        "label", F.coalesce("label", "key"))
-    open_entries = apart.groupBy("entry").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x != y")
-    apart = apart.join(open_entries.select("entry"), "entry")
-    one = apart.select("entry", F.col("key").alias("a"), F.col("n").alias("n_a"), F.col("label").alias("label_a"),
-                       "pivot")
-    two = apart.select("entry", F.col("key").alias("b"), F.col("n").alias("n_b"), F.col("label").alias("label_b"))
-    rest = (one.join(two, "entry").where("a < b and label_a != label_b and a != pivot")
-            .where("4 * least(n_a, n_b) >= 3 * greatest(n_a, n_b)").select("a", "b").distinct())
-    more = verify(rest, "links_apart")
-    label = components(links.unionByName(more), f"{folder}/all")
+    # Members of an entry are compared with one of them, another one each time, as long as that joins many.
+    links = spark.createDataFrame([], "a long, b long")
+    for turn in range(ROUNDS):
+        order = F.xxhash64("key", F.pmod("entry", F.lit(PIVOTS)), F.lit(turn))
+        pivots = entries.groupBy("entry").agg(F.min_by(F.struct(F.col("key").alias("pivot"), F.col("label").alias(
+            "home")), order).alias("p")).select("entry", "p.pivot", "p.home")
+        star = entries.join(pivots, "entry").where("label != home")
+        star = star.select(F.least("pivot", "key").alias("a"), F.greatest("pivot", "key").alias("b")).distinct()
+        links = links.unionByName(verify(star, f"links{turn}"))
+        label = components(links, f"{folder}/labels{turn}").withColumnRenamed("node", "key")
+        labelled = entries.drop("label").join(label, "key", "left").withColumn("label", F.coalesce("label", "key"))
+        apart = labelled.groupBy("entry").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x != y")
+        labelled.join(apart.select("entry"), "entry").write.parquet(f"{folder}/apart{turn}")
+        entries = spark.read.parquet(f"{folder}/apart{turn}")
+
+    # What is still apart under an entry is compared in full.  The first entry that similar sets share
+    # leaves room behind its place for the overlap that they need.
+    one, two = (entries.select("entry", *(F.col(c).alias(f"{c}_{side}") for c in ("key", "n", "place", "label")))
+                for side in "ab")
+    rest = (one.join(two, "entry").where("key_a < key_b and label_a != label_b")
+            .where("7 * least(n_a - place_a, n_b - place_b) >= 3 * (n_a + n_b)")
+            .where("4 * least(n_a, n_b) >= 3 * greatest(n_a, n_b)")
+            .select(F.col("key_a").alias("a"), F.col("key_b").alias("b")).distinct())
+    label = components(links.unionByName(verify(rest, "links_apart")), f"{folder}/labels")
 
     members = indexed.select("doc_id", "n_shingles", "key").join(
         label.withColumnRenamed("node", "key"), "key", "left").withColumn("label", F.coalesce("label", "key"))
