@@ -123,8 +123,9 @@ def signatures(shingles: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.
     """Index entries of a set and their places, from its shared shingles and their numbers of sets.
 
     Shingles of no other set come first in the order; they fill the prefix but
-    need no entry.  If the first entry that two sets share is a single shingle,
-    their overlap lies behind its place; combinations have place 0.
+    need no entry.  The overlap of two sets lies behind the place of the first
+    entry that they share; combinations only tell that it lies behind the
+    shingles of no other set.
     """
     alone, needed = size - len(shingles), size // 4 + 1
     if alone >= needed:
@@ -136,7 +137,7 @@ def signatures(shingles: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.
     frequent = ranked[rare:]
     pairs = tb.windows(frequent, 2)[:max(1, size // 2 + 1 - 2 * (alone + rare))]
     # A set of one frequent shingle has no pair; its only equals are copies.
-    places = np.concatenate([np.arange(alone, alone + rare), np.zeros(len(pairs), np.int64)])
+    places = np.concatenate([np.arange(alone, alone + rare), np.full(len(pairs), alone)])
     return np.concatenate([ranked[:rare], pairs]), places.astype(np.int32)
 
 
@@ -228,7 +229,8 @@ def link_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     # Members of an entry are compared with one of them, another one each time, as long as that joins many.
     links = spark.createDataFrame([], "a long, b long")
     for turn in range(ROUNDS):
-        order = F.xxhash64("key", F.pmod("entry", F.lit(PIVOTS)), F.lit(turn))
+        # First the set with the fewest shingles of its own: copies and texts around a passage differ least from it.
+        order = F.struct(F.col("place") if turn == 0 else F.lit(0), F.xxhash64("key", F.pmod("entry", F.lit(PIVOTS))))
         pivots = entries.groupBy("entry").agg(F.min_by(F.struct(F.col("key").alias("pivot"), F.col("label").alias(
             "home")), order).alias("p")).select("entry", "p.pivot", "p.home")
         star = entries.join(pivots, "entry").where("label != home")
