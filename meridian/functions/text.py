@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from html.entities import name2codepoint
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,25 +43,29 @@ def wrap_text(col: Column, width: int = 500) -> Column:
 
 
 # The named and numeric character references decoded in landed HTML.
-HTML_ENTITIES = {
-    "&quot;": '"', "&#39;": "'", "&#x27;": "'", "&apos;": "'", "&lt;": "<",
-    "&gt;": ">", "&nbsp;": " ",
-}
+# Named entities: the HTML 4 set, and two that are read differently.
+HTML_ENTITIES = {name: chr(code) for name, code in name2codepoint.items()} | {"apos": "'", "nbsp": " "}
 
 
 def html_unescape(col: Column) -> Column:
-    """Decode the common named entities and decimal character references.
+    """Decode named entities and decimal and hexadecimal character references.
 
-    Decimal references up to 255 are decoded; ``&amp;`` is decoded last so
-    that an escaped entity such as ``&amp;lt;`` comes out as the text ``&lt;``.
+    Unknown names and impossible code points stay as they are.  References to
+    ``&`` are decoded last, so that ``&amp;lt;`` comes out as the text ``&lt;``.
     """
-    out = col
-    for entity, char in HTML_ENTITIES.items():
-        out = F.replace(out, F.lit(entity), F.lit(char))
-    refs = F.array_distinct(F.regexp_extract_all(out, F.lit(r"&#([0-9]{1,3});"), 1))
-    out = F.aggregate(
-        refs, out,
-        lambda acc, r: F.when(r.cast("int") < 256,
-                              F.replace(acc, F.concat(F.lit("&#"), r, F.lit(";")),
-                                        F.chr(r.cast("int")))).otherwise(acc))
-    return F.replace(out, F.lit("&amp;"), F.lit("&"))
+    names = F.create_map(*(F.lit(x) for pair in HTML_ENTITIES.items() for x in pair))
+
+    def character(ref: Column) -> Column:
+        digits = F.when(ref.rlike("^#[xX]"), F.conv(F.substring(ref, 3, 8), 16, 10)).otherwise(F.substring(ref, 2, 9))
+        code = F.when(ref.startswith("#"), digits.try_cast("long"))
+        real = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
+        return (F.when(real, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"))
+                .when(~ref.startswith("#"), F.try_element_at(names, ref)))
+
+    refs = F.array_distinct(F.regexp_extract_all(
+        col, F.lit("&(#[0-9]{1,9}|#[xX][0-9a-fA-F]{1,8}|[A-Za-z][A-Za-z0-9]*);"), 1))
+    known = F.filter(F.transform(refs, lambda r: F.struct(r.alias("ref"), character(r).alias("char"))),
+                     lambda r: r["char"].isNotNull())
+    ordered = F.concat(F.filter(known, lambda r: r["char"] != "&"), F.filter(known, lambda r: r["char"] == "&"))
+    return F.aggregate(ordered, col, lambda text, r: F.replace(
+        text, F.concat(F.lit("&"), r["ref"], F.lit(";")), r["char"]))

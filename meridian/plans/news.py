@@ -38,22 +38,13 @@ def unique_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_on(read_table(spark, data_dir, "posts"), ["post_id"])
 
 
-# Largest configuration tables whose product the report may list.
-MAX_PAIR_SIDE = 100_000
-
-
 def outlet_topic_pairs(outlets: DataFrame, topics: DataFrame) -> DataFrame:
     """Every followed outlet with every search topic.
 
     Both inputs are configuration tables and their product is, by definition,
-    the report's row set.  The topic side is checked to be small and sent to
-    every task; a configuration too large for that is refused rather than
-    turned into a data-sized product.
+    the report's row set; the planner broadcasts a side only if it is small.
     """
-    t = topics.select("topic")
-    if t.limit(MAX_PAIR_SIDE + 1).count() > MAX_PAIR_SIDE:
-        raise ValueError(f"more than {MAX_PAIR_SIDE} topics; refusing to list every pair")
-    return outlets.select(F.col("account")).crossJoin(F.broadcast(t))
+    return outlets.select("account").crossJoin(topics.select("topic"))
 
 
 def topic_matches(posts: DataFrame, topics: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meridian.operators.additive import fit_forecast
+from meridian.operators.additive import Z80, fit_forecast
 from meridian.operators.joins import broadcast_if_small
 from meridian.operators.recurrent import LSTMConfig, LSTMRegressor, make_windows, seed_for
 from meridian.operators.series import (
@@ -297,14 +297,16 @@ def forecast_additive(spark: SparkSession, data_dir: str, periods: int = FUTURE_
                       "additive_terms")
 
 
-def series_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hours whose reading falls outside its series' fitted 80% interval.
+def series_anomalies(spark: SparkSession, data_dir: str, deviations: float = 3.0) -> DataFrame:
+    """Hours whose reading lies ``deviations`` residual deviations or more from its series' fit.
 
     Uses the additive fit of each additive-model series over its own history
     (no future hours); ``direction`` tells whether the reading is above or
-    below the interval.
+    below the interval.  Rounding noise of a constant series is no anomaly.
     """
     fitted = forecast_additive(spark, data_dir, periods=0)
+    width = F.greatest((F.col("yhat_upper") - F.col("yhat")) / Z80 * deviations, 1e-6 * (1 + F.abs("yhat")))
+    fitted = fitted.withColumns({"yhat_lower": F.col("yhat") - width, "yhat_upper": F.col("yhat") + width})
     actual = clean(spark, data_dir).select(F.col("respondent").alias("name"), "type_name",
                                            F.col("period").alias("ds"), "value")
     joined = fitted.join(actual, ["name", "type_name", "ds"])

@@ -92,3 +92,9 @@ def test_anomalies_lie_outside_interval(spark, sf001):
             assert r.value > r.yhat_upper
         else:
             assert r.direction == "low" and r.value < r.yhat_lower
+
+
+def test_additive_width_of_a_constant_series_is_below_the_noise_floor():
+    hours = np.arange(500.0)
+    fit = fit_forecast(hours, np.full(500, 1234.5), np.empty(0))
+    assert (np.abs(fit["yhat"] - 1234.5) < 1e-6 * (1 + np.abs(fit["yhat"]))).all()

@@ -58,3 +58,10 @@ def test_html_unescape_and_collapse(spark):
     rows = df.select(html_unescape(F.col("t")).alias("u"), collapse_whitespace(F.col("t")).alias("c")).collect()
     assert rows[0].u == "O'Dell & co <b> &lt;"
     assert rows[1].c == "a b"
+
+
+def test_html_unescape_covers_names_and_all_code_points(spark):
+    cases = {"&#8217;&#x2019;&rsquo;": "’’’", "&eacute;&#128512;": "é😀", "&amp;lt; &lt;": "&lt; <",
+             "&#38;gt; &gt;": "&gt; >", "&nosuch; &#0; &#xD800; & &;": "&nosuch; &#0; &#xD800; & &;", "": ""}
+    rows = spark.createDataFrame([(t,) for t in cases], "t string").select("t", html_unescape(F.col("t")).alias("u"))
+    assert {r.t: r.u for r in rows.collect()} == cases
