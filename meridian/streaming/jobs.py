@@ -1,10 +1,13 @@
 """Checkpointed streaming versions of the alert, news and hazard jobs.
 
-Each job reads a landed table as a file stream, removes copies with a
-watermarked deduplication, and hands every micro-batch to ordinary batch
-code through ``foreachBatch``.  Per-batch outputs go to folders named after
-the batch id, so a batch replayed after a restart overwrites its own output;
-the final tables combine the per-batch partial results.
+Each job reads a landed table as a file stream and hands the rows that have not
+arrived before to ordinary batch code.  Per-batch outputs go to folders named
+after the batch id, so a batch replayed after a restart overwrites its own
+output; the final tables combine the per-batch partial results, so they do not
+depend on the order in which rows land.
+
+``out`` holds a job's checkpoint and outputs.  A later call with the same folder
+resumes where the last one stopped; without it each call starts afresh.
 """
 
 from __future__ import annotations
@@ -14,35 +17,20 @@ from pyspark.sql import functions as F
 
 from meridian.operators.sentiment import score_posts
 from meridian.plans.hazard import (
-    PLANT_KEY, _areas, _cells, _plants, alert_areas, exposure_pairs_for, plant_area_pairs,
+    PLANT_KEY, _areas, _cells, _plants, exposure_pairs_for, plant_area_pairs,
     publish_pairs)
 from meridian.plans.news import topic_matches
 from meridian.session import run_dir
-from meridian.sources.alerts import IMMEDIATE, SEVERE, alert_features, split_fetches
+from meridian.sources.alerts import IMMEDIATE, SEVERE, alert_codes, alert_features, split_fetches
 from meridian.sources.tables import read_stream, read_table
-from meridian.streaming.runner import batch_folder, foreach_batch
-
-# How late a copy of a fetch or post can land, by its event time.
-FETCH_COPY_WINDOW = "1 day"
-POST_LATENESS = "7 days"
-
-
-def _fetch_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return (read_stream(spark, data_dir, "alert_fetches")
-            .withWatermark("fetched_at", FETCH_COPY_WINDOW)
-            .dropDuplicatesWithinWatermark(["fetch_id"]))
-
-
-def _post_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return (read_stream(spark, data_dir, "posts").withWatermark("created_at", POST_LATENESS)
-            .dropDuplicatesWithinWatermark(["post_id"]))
+from meridian.streaming.runner import batch_folder, first_arrivals, foreach_batch
 
 
 # -- alert sightings --------------------------------------------------------------------
 
-def alert_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_stream_ingest(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """First and last sighting, fetch count and latest severity per (state, alert)."""
-    out = run_dir(spark, "alert_stream")
+    out = out or run_dir(spark, "alert_stream")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         good, bad = split_fetches(batch)
@@ -54,7 +42,8 @@ def alert_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max(F.struct("fetched_at", "fetch_id", "severity", "event")).alias("latest"))
          .write.mode("overwrite").parquet(batch_folder(f"{out}/partials", batch_id)))
 
-    foreach_batch(_fetch_stream(spark, data_dir), sink, f"{out}/checkpoint")
+    foreach_batch(read_stream(spark, data_dir, "alert_fetches"), sink, f"{out}/checkpoint",
+                  keys=("fetch_id",))
     parts = spark.read.parquet(f"{out}/partials")
     return parts.groupBy("state", "alert_id").agg(
         F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
@@ -65,12 +54,12 @@ def alert_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- news ---------------------------------------------------------------------------------
 
-def topic_sentiment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_sentiment_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Running mean sentiment per (account, topic) over English posts as they land."""
-    out = run_dir(spark, "topic_sentiment_stream")
+    out = out or run_dir(spark, "topic_sentiment_stream")
     topics = read_table(spark, data_dir, "topics")
     lexicon = read_table(spark, data_dir, "lexicon")
-    posts = _post_stream(spark, data_dir).where(
+    posts = read_stream(spark, data_dir, "posts").where(
         (F.col("lang") == "en") & F.col("text").isNotNull() & (F.col("text") != ""))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -82,7 +71,7 @@ def topic_sentiment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
          .write.mode("overwrite").parquet(batch_folder(f"{out}/partials", batch_id)))
         batch.unpersist()
 
-    foreach_batch(posts, sink, f"{out}/checkpoint")
+    foreach_batch(posts, sink, f"{out}/checkpoint", keys=("post_id",))
     parts = spark.read.parquet(f"{out}/partials")
     return parts.groupBy("account", "topic").agg(F.sum("n").alias("posts"),
                                                  F.sum("total").alias("_t")) \
@@ -90,54 +79,58 @@ def topic_sentiment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
                 (F.col("_t") / F.col("posts")).alias("mean_score"))
 
 
-def outlet_hourly_post_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def outlet_hourly_post_counts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Posts and replies per account and UTC creation hour, late posts included."""
-    out = run_dir(spark, "hourly_post_counts")
-    counts = (_post_stream(spark, data_dir)
-              .groupBy("account", F.window("created_at", "1 hour").alias("w"))
-              .agg(F.count("*").alias("posts"),
-                   F.count(F.when(F.col("is_reply"), 1)).alias("replies")))
+    out = out or run_dir(spark, "hourly_post_counts")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite") \
-            .parquet(batch_folder(f"{out}/updates", batch_id))
+        (batch.groupBy("account", F.window("created_at", "1 hour").alias("w"))
+         .agg(F.count("*").alias("posts"), F.count(F.when(F.col("is_reply"), 1)).alias("replies"))
+         .select("account", F.col("w.start").alias("window_start"), "posts", "replies")
+         .write.mode("overwrite").parquet(batch_folder(f"{out}/partials", batch_id)))
 
-    foreach_batch(counts, sink, f"{out}/checkpoint", output_mode="update")
-    updates = spark.read.parquet(f"{out}/updates")
-    latest = updates.groupBy("account", "w").agg(
-        F.max_by(F.struct("posts", "replies"), "batch").alias("c"))
-    return latest.select("account", F.col("w.start").alias("window_start"),
-                         F.col("c.posts").cast("bigint").alias("posts"),
-                         F.col("c.replies").cast("bigint").alias("replies"))
+    foreach_batch(read_stream(spark, data_dir, "posts"), sink, f"{out}/checkpoint", keys=("post_id",))
+    return spark.read.parquet(f"{out}/partials").groupBy("account", "window_start").agg(
+        F.sum("posts").alias("posts"), F.sum("replies").alias("replies"))
 
 
 # -- hazard exposure ------------------------------------------------------------------------
 
-def hazard_exposure_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def hazard_exposure_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Publish each newly exposed plant and nearest-cell forecast as alerts land.
 
-    Areas, plants and forecasts are static.  Each micro-batch adds its
-    immediate severe alerts to the alert table, re-derives the exposure
-    pairs from all alerts so far, and publishes only pairs never published.
+    Areas, plants and forecasts are static.  Each micro-batch looks for plants
+    only in areas that no earlier batch named.  If it finds any, the nearest
+    cells are derived again for all exposed plants, since a new candidate cell
+    can be nearer to an old plant, and pairs never published are published.
     """
-    out = run_dir(spark, "hazard_exposure_stream")
+    out = out or run_dir(spark, "hazard_exposure_stream")
     areas, plant_rows, cells = _areas(spark, data_dir), _plants(spark, data_dir), _cells(spark, data_dir)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         good, bad = split_fetches(batch)
         bad.write.mode("overwrite").parquet(batch_folder(f"{out}/rejects", batch_id))
-        feats = alert_features(good).where((F.col("severity") == SEVERE)
-                                           & (F.col("urgency") == IMMEDIATE))
-        feats.write.mode("overwrite").parquet(batch_folder(f"{out}/alerts", batch_id))
-        alerts = spark.read.parquet(f"{out}/alerts")
-        pairs = plant_area_pairs(plant_rows, alert_areas(alerts, areas))
-        exposed = pairs.groupBy(*PLANT_KEY).agg(F.any_value("name").alias("name"),
-                                                F.any_value("shape").alias("shape"))
+        alerts = alert_features(good).where((F.col("severity") == SEVERE)
+                                            & (F.col("urgency") == IMMEDIATE))
+        codes = alert_codes(alerts).select("code").distinct().persist()
+        named = areas.join(first_arrivals(codes, ["code"], f"{out}/codes", batch_id),
+                           "code", "left_semi")
+        found = batch_folder(f"{out}/exposed", batch_id)
+        (plant_area_pairs(plant_rows, named).groupBy(*PLANT_KEY)
+         .agg(F.any_value("name").alias("name"), F.any_value("shape").alias("shape"))
+         .write.mode("overwrite").parquet(found))
+        codes.unpersist()
+        if batch_id > 0 and spark.read.parquet(found).isEmpty():
+            return
+        exposed = (spark.read.parquet(f"{out}/exposed").where(F.col("batch_id") <= batch_id)
+                   .drop("batch_id").dropDuplicates(list(PLANT_KEY)))
         result = exposure_pairs_for(spark, exposed, cells, f"hazard_stream_nearest_{batch_id}")
-        result.write.mode("overwrite").parquet(batch_folder(f"{out}/pairs", batch_id))
-        publish_pairs(spark.read.parquet(batch_folder(f"{out}/pairs", batch_id)), f"{out}/topic")
+        pairs = batch_folder(f"{out}/pairs", batch_id)
+        result.write.mode("overwrite").parquet(pairs)
+        publish_pairs(spark.read.parquet(pairs), f"{out}/topic")
 
-    foreach_batch(_fetch_stream(spark, data_dir), sink, f"{out}/checkpoint")
+    foreach_batch(read_stream(spark, data_dir, "alert_fetches"), sink, f"{out}/checkpoint",
+                  keys=("fetch_id",))
     pairs = spark.read.parquet(f"{out}/pairs")
     last = pairs.agg(F.max("batch_id")).first()[0]
     return pairs.where(F.col("batch_id") == last).drop("batch_id")
