@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from meridian.functions.geometry import centroid
 from meridian.functions.text import wrap_text
 from meridian.operators.dedup import distinct_on, first_per_key, merge_intervals
-from meridian.operators.joins import broadcast_if_small
 from meridian.operators.spatial import covering_join, intersection_join, nearest_join
 from meridian.session import run_dir
 from meridian.sources.alerts import (
@@ -57,7 +56,7 @@ def _cells(spark, data_dir):
 def alert_areas(alerts: DataFrame, areas: DataFrame) -> DataFrame:
     """Area rows whose stripped code is named by at least one of ``alerts``."""
     codes = alert_codes(alerts).select("code").distinct()
-    return areas.join(broadcast_if_small(codes), "code", "left_semi")
+    return areas.join(codes, "code", "left_semi")
 
 
 def plant_area_pairs(plant_rows: DataFrame, areas: DataFrame) -> DataFrame:
@@ -110,7 +109,7 @@ def alert_area_join(spark: SparkSession, data_dir: str) -> DataFrame:
              F.col("alert_id"), F.col("state"), F.col("fetch_id")]
     one = first_per_key(codes, ["code", "event", "area"], order)
     areas = _areas(spark, data_dir).select("code", "area_code", "area_name")
-    joined = one.join(broadcast_if_small(areas), (one["code"] == areas["code"])
+    joined = one.join(areas, (one["code"] == areas["code"])
                       & (one["code"] != ""), "left")
     return joined.select(one["code"], "event", "area", "alert_id", "state", "urgency", "sent",
                          "area_code", "area_name")

@@ -1,7 +1,7 @@
 """News sentiment: posting rates, topic search and mean sentiment per outlet.
 
 Posts land with copies (equal ``post_id`` rows are identical), so every job
-starts from one row per ``post_id``.  That shuffle is on ``post_id`` and the
+filters its posts at the scan and then keeps one row per ``post_id``.  That shuffle is on ``post_id`` and the
 topic match, the sentiment scoring and the joins back to the posts all
 reuse its partitioning.
 
@@ -27,6 +27,7 @@ from meridian.sources.tables import SCHEMAS, read_table
 
 TIMELINE_CAP = 5000
 SEARCH_CAP = 1000
+ENGLISH, NO_REPLY = "lang = 'en'", "not is_reply"
 POSITIVE, NEGATIVE = 0.05, -0.05
 
 
@@ -34,8 +35,17 @@ def newest_first():
     return (F.col("created_at").desc(), F.col("post_id").desc())
 
 
-def unique_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_on(read_table(spark, data_dir, "posts"), ["post_id"])
+def unique_posts(spark: SparkSession, data_dir: str, condition: str = "true") -> DataFrame:
+    """One row per post that meets the SQL ``condition``."""
+    return distinct_on(read_table(spark, data_dir, "posts").where(condition), ["post_id"])
+
+
+def followed_posts(spark: SparkSession, data_dir: str, condition: str) -> DataFrame:
+    """One row per post of a followed outlet that meets the SQL ``condition``."""
+    accounts = read_table(spark, data_dir, "outlets").select("account")
+    posts = (read_table(spark, data_dir, "posts").where(condition)
+             .join(broadcast_if_small(accounts), "account", "left_semi"))
+    return distinct_on(posts, ["post_id"])
 
 
 def outlet_topic_pairs(outlets: DataFrame, topics: DataFrame) -> DataFrame:
@@ -62,10 +72,8 @@ def topic_matches(posts: DataFrame, topics: DataFrame) -> DataFrame:
 
 def search_posts(spark: SparkSession, data_dir: str, cap: int | None = SEARCH_CAP) -> DataFrame:
     """Each outlet's English posts matching a topic, newest ``cap`` per pair."""
-    outlets = read_table(spark, data_dir, "outlets")
     topics = read_table(spark, data_dir, "topics")
-    posts = (unique_posts(spark, data_dir).where(F.col("lang") == "en")
-             .join(broadcast_if_small(outlets.select("account")), "account", "left_semi"))
+    posts = followed_posts(spark, data_dir, ENGLISH)
     matched = posts.join(topic_matches(posts, topics), "post_id")
     if cap is not None:
         matched = limit_per_key(matched, ["account", "topic"], newest_first(), cap)
@@ -109,7 +117,7 @@ def outlet_topic_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def posting_rates_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    counts = (unique_posts(spark, data_dir).where(~F.col("is_reply"))
+    counts = (unique_posts(spark, data_dir, NO_REPLY)
               .groupBy("account").agg(F.count("*").alias("n")))
     outlets = read_table(spark, data_dir, "outlets").select("account", "period_days")
     n = F.least(F.coalesce(F.col("n"), F.lit(0)), F.lit(TIMELINE_CAP)).cast("bigint")
@@ -129,9 +137,7 @@ def outlet_posting_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def timeline_capped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each followed outlet's newest 5,000 non-reply posts with their position."""
-    outlets = read_table(spark, data_dir, "outlets").select("account")
-    posts = (unique_posts(spark, data_dir).where(~F.col("is_reply"))
-             .join(broadcast_if_small(outlets), "account", "left_semi"))
+    posts = followed_posts(spark, data_dir, NO_REPLY)
     kept = limit_per_key(posts, ["account"], newest_first(), TIMELINE_CAP, position_col="position")
     return kept.select(F.col("account").alias("agency"), "post_id", "created_at",
                        "position", "text")
@@ -188,7 +194,7 @@ def utc_day(ts):
 
 def outlet_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean sentiment per account and UTC day of English posts."""
-    posts = unique_posts(spark, data_dir).where(F.col("lang") == "en")
+    posts = unique_posts(spark, data_dir, ENGLISH)
     scored = score_posts(posts, read_table(spark, data_dir, "lexicon"),
                          keep=("account", "created_at"))
     return (scored.withColumn("day", utc_day(F.col("created_at")))
@@ -219,10 +225,7 @@ def outlet_topic_share(spark: SparkSession, data_dir: str) -> DataFrame:
     and ``share`` = posts / total.  No per-pair cap applies, so coverage can be
     compared across outlets of different volume.
     """
-    outlets = read_table(spark, data_dir, "outlets").select("account")
-    posts = (unique_posts(spark, data_dir).where(F.col("lang") == "en")
-             .join(broadcast_if_small(outlets), "account", "left_semi")
-             .withColumn("week", utc_week(F.col("created_at"))))
+    posts = followed_posts(spark, data_dir, ENGLISH).withColumn("week", utc_week(F.col("created_at")))
     totals = posts.groupBy("account", "week").agg(F.count("*").alias("total"))
     matched = (posts.join(topic_matches(posts, read_table(spark, data_dir, "topics")), "post_id")
                .groupBy("account", "topic", "week").agg(F.count("*").alias("posts")))

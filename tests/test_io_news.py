@@ -55,3 +55,11 @@ def test_timeline_positions(spark, sf001):
     bad = t.groupBy("agency").agg(F.max("position").alias("m"), F.count("*").alias("n")) \
         .where(F.col("m") != F.col("n")).count()
     assert bad == 0
+
+
+def test_language_and_reply_filters_reach_the_scan(spark, sf0001):
+    def plan(df):
+        return df._jdf.queryExecution().executedPlan().toString()
+
+    assert "EqualTo(lang,en)" in plan(news.topic_search(spark, sf0001))
+    assert "Not(EqualTo(is_reply,true))" in plan(news.timeline_capped(spark, sf0001))
