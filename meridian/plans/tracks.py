@@ -31,6 +31,8 @@ KEY, LABEL = "unnamed_0", "popularity"
 SEED = 1
 # Depth limit MLlib imposes on a single tree; "unlimited" trees stop here.
 MAX_TREE_DEPTH = 30
+# Thresholds a deep tree may choose from per feature; indicators only ever use two.
+MAX_TREE_BINS = 1024
 
 
 def tracks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,12 +219,12 @@ def estimator(name: str, n: int, sd: float, width: int = 0):
                                 **lin)
     if name == "extra_tree":
         return RandomForestRegressor(numTrees=1, bootstrap=False, featureSubsetStrategy="onethird",
-                                     maxDepth=MAX_TREE_DEPTH, minInstancesPerNode=1, seed=SEED,
+                                     maxDepth=MAX_TREE_DEPTH, maxBins=MAX_TREE_BINS, seed=SEED,
                                      **common)
     if name == "gbt":
         return GBTRegressor(maxIter=100, maxDepth=3, stepSize=0.1, seed=SEED, **common)
     if name == "tree":
-        return DecisionTreeRegressor(maxDepth=MAX_TREE_DEPTH, minInstancesPerNode=1, seed=SEED,
+        return DecisionTreeRegressor(maxDepth=MAX_TREE_DEPTH, maxBins=MAX_TREE_BINS, seed=SEED,
                                      **common)
     if name == "xgb_style":
         return GBTRegressor(maxIter=100, maxDepth=6, stepSize=0.3, seed=SEED, **common)

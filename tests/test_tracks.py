@@ -81,3 +81,14 @@ def test_genre_exclude_keeps_nulls(spark, sf001):
     assert out.where(F.col("genre").isin(*tracks.EXCLUDED_GENRES)).count() == 0
     raw = tracks.tracks(spark, sf001)
     assert out.where(F.col("genre").isNull()).count() == raw.where(F.col("genre").isNull()).count()
+
+
+def test_deep_tree_separates_every_distinct_value(spark):
+    from pyspark.ml.feature import VectorAssembler
+
+    # A steady label keeps the tree balanced, well inside its depth limit.
+    rows = spark.range(200).select(F.col("id").cast("double").alias("x"),
+                                   F.col("id").cast("double").alias(tracks.LABEL))
+    table = VectorAssembler(inputCols=["x"], outputCol="features").transform(rows)
+    fitted = tracks.estimator("tree", 200, 1.0).fit(table).transform(table)
+    assert fitted.where(F.abs(F.col("prediction") - F.col(tracks.LABEL)) > 1e-9).count() == 0
