@@ -1,9 +1,9 @@
-"""Benchmark decontamination: rare n-gram seeds, then local alignment.
+"""Benchmark decontamination: n-gram seeds, then local alignment.
 
-Three-word seeds of the test items are counted over the whole corpus.  Only an
-item's rare ones join documents to it, since common phrases stand everywhere.
-Where two of them lie close together, a Smith-Waterman alignment of the words
-scores the passage, so edited and paraphrased copies are found as well.
+Where two three-word seeds of a test item lie in a text about as far apart as
+in the item, a Smith-Waterman alignment of the words scores the passage, so
+edited and paraphrased copies are found as well.  How many documents hold a seed
+does not matter: a passage that was copied often is found in every one of them.
 """
 
 from __future__ import annotations
@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 from meridian.llm import textbytes as tb
 
 SEED = 3  # words
-RARITY = 4  # a rare seed stands in at most this many times as many documents as the item's scarcer seeds
 MIN_SIMILARITY = 0.5
 BLOCK = 20_000  # test items searched for at once; more are taken in turn
 MATCH, MISMATCH, GAP = 2, 1, 1
 _SLACK = 8  # words by which an alignment may stray from its seeds' diagonal, besides an eighth of the item
-_PAIRS = 256  # passages aligned at once
+_PAIRS = 256  # passages aligned at once,
+_CELLS = 1 << 20  # and the words that they have together, unless a single one is longer
 
 _WORD = np.zeros(256, dtype=bool)
 _WORD[48:58] = _WORD[65:91] = _WORD[97:123] = _WORD[128:] = True
@@ -54,7 +54,6 @@ class Items:
         self.item, self.place, seeds = item[whole][order], place[whole][order], grams[whole][order]
         self.seeds, self.first = np.unique(seeds, return_index=True)
         self.uses = np.diff(np.append(self.first, len(seeds)))
-        self.rare = np.ones(len(seeds), dtype=bool)
         self.hint = np.zeros(1 << 20, dtype=bool)
         self.hint[self.seeds >> np.uint64(44)] = True
 
@@ -69,12 +68,6 @@ class Items:
         inside = place + SEED <= edges[text + 1]
         return place[inside], text[inside], seed[inside]
 
-    def keep_rare(self, documents: np.ndarray) -> None:
-        """Mark the seeds that are rare for their item, given each seed's number of documents."""
-        counts = np.repeat(documents, self.uses)
-        scarce = pd.Series(counts).groupby(self.item).transform(lambda c: c.quantile(0.25)).to_numpy()
-        self.rare = counts <= RARITY * (scarce + 1)
-
 
 def align(passages: np.ndarray, items: np.ndarray) -> np.ndarray:
     """Best Smith-Waterman score of each row of ``passages`` with the same row of ``items``.
@@ -102,7 +95,7 @@ def _matches(column: pa.Array, items: Items) -> pd.DataFrame:
     use = np.repeat(items.first[seed] - np.cumsum(times) + times, times) + np.arange(times.sum())
     hits = pd.DataFrame({"text": np.repeat(text, times), "item": items.item[use],
                          "start": np.repeat(place, times) - items.place[use] + items.edges[items.item[use]],
-                         "use": use})[items.rare[use]]
+                         "use": use})
     hits = hits.sort_values(["text", "item", "start"], ignore_index=True)
     length = np.diff(items.edges)[hits["item"]]
     slack = _SLACK + length // 8
@@ -118,14 +111,20 @@ def _matches(column: pa.Array, items: Items) -> pd.DataFrame:
     high = np.minimum(spots["high"] + length + slack, edges[spots["text"] + 1]).to_numpy()
     scores = np.zeros(len(spots))
     order = np.argsort(high - low, kind="stable")
-    for k in range(0, len(order), _PAIRS):
+    item_start = items.edges[spots["item"]]
+
+    def padded(source: np.ndarray, start: np.ndarray, size: np.ndarray, filler: int) -> np.ndarray:
+        column = np.arange(size.max())
+        place = np.minimum(start[:, None] + column, len(source) - 1)
+        return np.where(column < size[:, None], source[place], np.uint64(filler))
+
+    k = 0
+    while k < len(order):
         some = order[k:k + _PAIRS]
-        passages = np.zeros((len(some), int((high - low)[some].max())), dtype=np.uint64)
-        wanted = np.ones((len(some), int(length[some].max())), dtype=np.uint64)
-        for row, i in enumerate(some):
-            item = spots["item"].iloc[i]
-            passages[row, :high[i] - low[i]] = words[low[i]:high[i]]
-            wanted[row, :length[i]] = items.words[items.edges[item]:items.edges[item + 1]]
+        some = some[:max(1, _CELLS // int((high - low)[some[-1]]))]
+        k += len(some)
+        passages = padded(words, low[some], (high - low)[some], 0)
+        wanted = padded(items.words, item_start[some], length[some], 1)
         scores[some] = align(passages, wanted) / (MATCH * length[some])
     spots = spots.assign(similarity=scores)
     found = spots[spots["similarity"] >= MIN_SIMILARITY]
@@ -153,21 +152,6 @@ def find_copies(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", t
 
 
 def _search(docs: DataFrame, items: Items) -> DataFrame:
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(items.seeds), dtype=np.int64)
-        for batch in tb.text_batches(batches, "text"):
-            _, text, seed = items.find(*word_hashes(batch.column("text")))
-            once = np.unique(seed * batch.num_rows + text) // batch.num_rows
-            total += np.bincount(once, minlength=len(total))
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_pydict({"seed": seen, "n": total[seen]})
-
-    counts = tb.map_arrow(docs.select("text"), count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n"))
-    counts = counts.toPandas()  # at most one row per seed of the block
-    documents = np.zeros(len(items.seeds))
-    documents[counts["seed"].to_numpy(np.int64)] = counts["n"].to_numpy(np.int64)
-    items.keep_rare(documents)
-
     def match(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in tb.text_batches(batches, "text"):
             found = _matches(batch.column("text"), items)

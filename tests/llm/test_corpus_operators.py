@@ -214,6 +214,16 @@ def test_exact_and_edited_copies_are_found(spark, documents):
     assert contamination.find_copies(docs, benchmark.limit(0)).count() == 0
 
 
+def test_an_edited_copy_is_found_in_each_of_many_documents(spark, documents):
+    item = prose(600, 30)
+    edited = item.split()
+    edited[6] = edited[14] = edited[22] = "changed"
+    docs = documents(*((i, f"{prose(i, 60)} {' '.join(edited)} {prose(100 + i, 60)}") for i in range(50)),
+                     *((i, prose(i, 150)) for i in range(50, 60)))
+    found = contamination.find_copies(docs, spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+    assert sorted(r.doc_id for r in found) == list(range(50)) and all(r.similarity > 0.8 for r in found)
+
+
 # --- toxicity ---
 
 def test_held_out_toxicity(spark, documents):
