@@ -19,7 +19,7 @@ from meridian.llm import textbytes as tb
 
 MAX_RUNS = 600_000  # remembered per worker process; the memory is emptied when full
 
-# Bytes of letters: ASCII, and the two-byte characters À to ɏ (all letters but × and ÷).
+# Bytes of letters: ASCII, and the two-byte characters À to ɿ (all letters but × and ÷).
 _LETTER = np.zeros(256, dtype=bool)
 _LETTER[65:91] = _LETTER[97:123] = _LETTER[0x80:0xC0] = _LETTER[0xC3:0xCA] = True
 # Punctuation that no special token and no contraction holds.
@@ -36,7 +36,9 @@ class _Runs(dict):
         self.tokenizer = Tokenizer.from_file(path)
         to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         # How the merge rules spell each letter, and the same merges for words spelled out already.
-        self.spelling = {i: to_bytes.pre_tokenize_str(chr(i))[0][0] for i in range(33, 592)}
+        # Some capitals have their small letter far away, such as Ⱥ, so the table is made from the small letters.
+        small = {c for i in range(33, 0x280) for c in chr(i).lower()}
+        self.spelling = {ord(c): to_bytes.pre_tokenize_str(c)[0][0] for c in small}
         self.merges = Tokenizer(self.tokenizer.model)
         self.merges.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
         vocabulary = self.merges.get_vocab()

@@ -77,6 +77,16 @@ def test_word_ids_equal_whole_text_ids():
         assert list(ids[a:b]) == tokenizer().encode(text or "", add_special_tokens=False).ids
 
 
+def test_every_letter_is_encoded_as_in_whole_texts():
+    import pyarrow as pa
+    letters = [chr(i) for i in range(1, 0x300)]
+    texts = ["nəyi və Ə son", *letters, *(f"ra{c} {c}to" for c in letters)]
+    ids, edges = token_ids.encode(pa.array(texts), token_ids.default_tokenizer())
+    whole = tokenizer().encode_batch(texts, add_special_tokens=False)
+    for text, expected, a, b in zip(texts, whole, edges[:-1], edges[1:]):
+        assert list(ids[a:b]) == expected.ids, text
+
+
 def test_token_planes_round_trip(spark, documents):
     texts = [(5, prose(5, 9000)), (1, None), (3, "one"), (3, "one"), (2, "")]
     path = tempfile.mkdtemp(prefix="planes-") + "/ids"
