@@ -24,6 +24,7 @@ from meridian.llm import textbytes as tb
 KINDS = ("assign", "access", "hex", "token")  # also the order of spans that start together
 MIN_ASSIGNED, MIN_ACCESS, MIN_HEX, MIN_RANDOM = 12, 18, 16, 16
 MAX_CHARS_PER_TOKEN = 2.0  # random strings lie near 1.5, prose and names above 2.5
+MAX_WORDLIKE = 1.7  # the same for letters of one case, since long words of some languages lie near 1.8
 
 _ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?((?-i:[A-Za-z0-9+/_.=-]+))""",
@@ -35,15 +36,14 @@ _HEX = re.compile(rb"[0-9a-f]+")
 _KNOWN = re.compile(
     rb"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"
     rb"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9/_+=-]+)")
+_SEPARATOR = re.compile(rb"[/_+=-]")
+_CASE_CHANGE = re.compile(rb"[a-z][A-Z]")
+_CONSONANTS = re.compile(rb"[b-df-hj-np-tv-xz]{5}", re.IGNORECASE)  # in a row, as few words have them
 # Split pattern that belongs to the rank files.
 _PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def _class(ranges: bytes) -> np.ndarray:
-    return np.array([re.match(b"[" + ranges + b"]", bytes([i])) is not None for i in range(256)])
-
-
-_BODY, _DIGIT, _UPPER, _LOW_HEX = _class(rb"A-Za-z0-9+/_=\-"), _class(b"0-9"), _class(b"A-Z0-9"), _class(b"0-9a-f")
+_BODY = np.array([re.match(rb"[A-Za-z0-9+/_=\-]", bytes([i])) is not None for i in range(256)])
 
 
 @functools.lru_cache(maxsize=2)
@@ -54,11 +54,20 @@ def _encoding(path: str) -> tiktoken.Encoding:
 
 
 def is_random(run: bytes, vocabulary: str) -> bool:
-    """Whether a run of key characters reads as random under the vocabulary."""
-    mixed = re.search(rb"[0-9]", run) and re.search(rb"[A-Za-z]", run)
-    if len(run) < MIN_RANDOM or not mixed or _KNOWN.fullmatch(run):
+    """Whether a run of key characters reads as random under the vocabulary.
+
+    Without digits it may also be a long word, or short ones joined by
+    separators.  So at most an eighth may be separators, and letters of one case
+    need a lower ratio or a row of consonants.
+    """
+    if len(run) < MIN_RANDOM or _KNOWN.fullmatch(run):
         return False
-    return len(run) < MAX_CHARS_PER_TOKEN * len(_encoding(vocabulary).encode_ordinary(run.decode()))
+    letters_only = not re.search(rb"[0-9]", run)
+    if letters_only and 8 * len(_SEPARATOR.findall(run)) > len(run):
+        return False
+    ratio = len(run) / len(_encoding(vocabulary).encode_ordinary(run.decode()))
+    wordlike = letters_only and not _CASE_CHANGE.search(run) and not _CONSONANTS.search(run)
+    return ratio < (MAX_WORDLIKE if wordlike else MAX_CHARS_PER_TOKEN)
 
 
 def _spans(column: pa.Array, vocabulary: str) -> list[list[tuple[int, int, int]]]:
@@ -70,18 +79,11 @@ def _spans(column: pa.Array, vocabulary: str) -> list[list[tuple[int, int, int]]
         out[i] += [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(column[i].as_py())
                    if len(m[2]) >= MIN_ASSIGNED]
 
-    # Every other span lies within a run of key characters with digits, or of one narrow class.
+    # Every other span lies within a run of key characters.
     start, end, text = tb.runs(_BODY[data], offsets)
     long = end - start >= MIN_HEX
-    start, end, text = start[long], end[long], text[long]
-
-    def count(table: np.ndarray) -> np.ndarray:
-        sums = np.concatenate([[0], np.cumsum(table[data], dtype=np.int32)])
-        return sums[end] - sums[start]
-
-    likely = (count(_DIGIT) > 0) | (count(_LOW_HEX) >= MIN_HEX) | (count(_UPPER) >= MIN_ACCESS)
     position = np.concatenate([[0], np.cumsum(tb.LEADING[data], dtype=np.int64)])
-    for a, b, i in zip(start[likely].tolist(), end[likely].tolist(), text[likely].tolist()):
+    for a, b, i in zip(start[long].tolist(), end[long].tolist(), text[long].tolist()):
         run, at = data[a:b].tobytes(), int(position[a] - position[offsets[i]])
         found = [(at + m.start(), kind, at + m.end())
                  for kind, pattern, least in ((1, _ACCESS, MIN_ACCESS), (2, _HEX, MIN_HEX))

@@ -47,6 +47,21 @@ def test_secrets_positions_and_redaction(documents):
     assert rows[1].source == "kept as it is"
 
 
+def test_keys_of_letters_alone_are_found():
+    # All keys are made up.
+    keys = ["qXvBzKtWmRpLsNdFgHjYcTuEaQwZxVbM", "xkqvjwzhtrbnpfgd", "QZXKWVJHTRBNPFGD", "qXvBzKt+mRpLsNdF/HjYcTuE"]
+    words = ["internationalization", "najprawdopodobniej", "konstytucyjnosci", "Rindfleischetikettierungsueberwachung",
+             "INTERNATIONALIZATION", "ISO-IEC-JTC-SC-WG-AB", "and/or/and/or/and/or", "getElementsByClassName",
+             "/usr/local/share/applications", "-" * 40]
+    assert [r for r in keys + words if secret_scan.is_random(r.encode(), secret_scan.default_vocabulary())] == keys
+
+
+def test_a_key_without_digits_is_redacted(documents):
+    text = "use qXvBzKtWmRpLsNdFgHjYcTuEaQwZxVbM here"  # made up
+    row, = secret_scan.find_secrets(documents((1, text)), redact=True).collect()
+    assert row.redacted_text == "use [token removed] here"
+
+
 # --- quality ---
 
 def test_quality_measures_match_plain_python(documents):
