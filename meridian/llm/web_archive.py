@@ -6,7 +6,8 @@ which every reader skips, is the separator.  So files are committed as any
 other output, on any file system.
 
 The reader checks every record.  Where a check fails it looks for the next valid
-member or version line, goes on from there, and reports the bytes between.
+member or version line, also within the text of a member, goes on from there,
+and reports the bytes between.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from meridian.llm import textbytes as tb
 RECORDS_PER_FILE = 10_000
 _CHUNK = 1 << 16  # compressed bytes read at once
 _SEPARATOR = gzip.compress(b"", mtime=0)
+_VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 _NEXT = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 
@@ -53,7 +55,10 @@ def make_record(page_id: int | None, url: str | None, payload: bytes, refers_to:
 
 
 class Part(NamedTuple):
-    """A stretch of an archive: a record with its fields and payload, or a gap (``fields`` is None)."""
+    """A stretch of an archive: a record with its fields and payload, or a gap (``fields`` is None).
+
+    The payload of a gap inside a gzip member is the unreadable part of the member's text.
+    """
 
     start: int
     end: int
@@ -81,36 +86,71 @@ def _record(data: bytes, start: int) -> Part | None:
     return Part(start, end + 4, fields, payload)
 
 
+def _inflate(data: bytes, start: int) -> tuple[bytes, int, bool]:
+    """The text of the gzip member at ``start`` up to any damage, where reading ended, and whether it is whole."""
+    member, text, at, step = zlib.decompressobj(wbits=31), bytearray(), start, _CHUNK
+    while not member.eof and at < len(data):
+        before = member.copy()
+        try:
+            text += member.decompress(data[at:at + step])
+        except zlib.error:
+            if step == 1:
+                return bytes(text), at, False
+            member, step = before, 1  # a failed call returns nothing, so approach the damage byte by byte
+            continue
+        at = min(at + step, len(data))
+    return bytes(text), at - len(member.unused_data), member.eof
+
+
+def _member_parts(text: bytes, start: int, end: int) -> list[Part]:
+    """All whole records in the text of the member from ``start`` to ``end``, and the gaps between them."""
+    found, at, gap = [], 0, 0
+    while at < len(text):
+        part = _record(text, at)
+        if part is None:
+            following = _VERSION.search(text, at + 1)
+            at = following.start() if following else len(text)
+            continue
+        if gap < at:
+            found.append(Part(start, end, None, text[gap:at]))
+        found.append(part._replace(start=start, end=end))
+        at = gap = part.end
+    if gap < len(text):
+        found.append(Part(start, end, None, text[gap:]))
+    return found
+
+
 def read_parts(data: bytes) -> Iterator[Part]:
-    """All whole records of an archive in order, and the gaps between them."""
+    """All whole records of an archive in order, and the gaps between them.
+
+    Records and gaps inside a gzip member have the member's place.
+    """
     at = gap = 0
+    salvaged: list[Part] = []  # from the last damaged member, which was read up to ``gap``
     while at < len(data):
         found: list[Part] = []
-        end = None
+        end, whole = None, True
         if data.startswith(b"\x1f\x8b\x08", at):
-            member, text, stop = zlib.decompressobj(wbits=31), b"", at
-            try:
-                while not member.eof and stop < len(data):
-                    text += member.decompress(data[stop:stop + _CHUNK])
-                    stop = min(stop + _CHUNK, len(data))
-                if member.eof:
-                    end, inner = stop - len(member.unused_data), 0
-                    while inner < len(text) and (part := _record(text, inner)):
-                        found.append(part._replace(start=at, end=end))
-                        inner = part.end
-                    end = end if inner == len(text) else None
-            except zlib.error:
-                pass
+            text, stop, whole = _inflate(data, at)
+            found = _member_parts(text, at, stop)
+            if any(p.fields is not None for p in found) or (whole and not text):
+                end = stop
         elif part := _record(data, at):
             found, end = [part], part.end
-        if end is None:
+        if end is not None:
+            if gap < at:
+                yield Part(gap, at, None, b"")
+            elif gap > at:  # a member without compression shows its records a second time
+                found = [p for p in found if (p.fields, p.payload) not in [(s.fields, s.payload) for s in salvaged]]
+            yield from found
+            gap = max(gap, end)
+        if end is None or not whole:
+            # The next member may begin before the place where the damage was noticed.
+            salvaged = found if end is not None else salvaged
             following = _NEXT.search(data, at + 1)
             at = following.start() if following else len(data)
-            continue
-        if gap < at:
-            yield Part(gap, at, None, b"")
-        yield from found
-        at = gap = end
+        else:
+            at = end
     if gap < len(data):
         yield Part(gap, len(data), None, b"")
 
@@ -148,7 +188,8 @@ def read_archives(spark: SparkSession, path: str, payload: bool = True) -> DataF
     Columns: archive, start, end (bytes in the archive), record_type (null for
     a gap of unreadable bytes), record_id, url, refers_to, payload_digest,
     payload_bytes (both of the full payload, also for revisits), payload (null
-    for revisits, gaps, and without ``payload``).
+    for revisits, gaps, and without ``payload``).  Gaps inside a gzip member
+    have the member's place and their unreadable bytes as payload_bytes.
     """
     schema = ("archive string, start long, end long, record_type string, record_id string, url string, "
               "refers_to string, payload_digest string, payload_bytes long, payload binary")
@@ -166,7 +207,7 @@ def read_archives(spark: SparkSession, path: str, payload: bool = True) -> DataF
                         "record_id": f.get("warc-record-id"), "url": f.get("warc-target-uri"),
                         "refers_to": f.get("warc-refers-to"),
                         "payload_digest": f.get("warc-payload-digest", "").removeprefix("sha1:") or None,
-                        "payload_bytes": int(length) if part.fields is not None and length.isdigit() else None,
+                        "payload_bytes": int(length) if (part.fields or part.payload) and length.isdigit() else None,
                         "payload": part.payload if payload and kind not in (None, "revisit") else None})
                     size += len(part.payload)
                     if size > tb.SLICE_BYTES:

@@ -197,6 +197,31 @@ def test_damaged_archives_are_salvaged(plain):
     assert list(web_archive.read_parts(b"")) == []
 
 
+@pytest.mark.parametrize("level", [0, 6])
+@pytest.mark.parametrize("damage", ["record", "checksum", "cut", "stream"])
+def test_records_of_a_damaged_member_are_salvaged(damage, level):
+    # Deliberately corrupted: one member of several records, followed by an intact one.
+    rng = random.Random(3)
+    made = [web_archive.make_record(i, f"http://x/{i}", rng.randbytes(3000), None, "2024-01-01T00:00:00Z")
+            for i in range(5)]
+    texts = [gzip.decompress(r) for r in made]
+    if damage == "record":
+        texts[1] = texts[1][:900] + b"\0" * 50 + texts[1][950:]
+    member = bytearray(gzip.compress(b"".join(texts[:4]), compresslevel=level))
+    if damage == "checksum":
+        member[-6] ^= 255
+    elif damage == "cut":
+        del member[-1000:]
+    elif damage == "stream":
+        member[-1500:-1400] = b"\xff" * 100
+    parts = list(web_archive.read_parts(bytes(member) + made[4]))
+    expected = {"record": [0, 2, 3, 4], "checksum": [0, 1, 2, 3, 4]}.get(damage, [0, 1, 2, 4])
+    assert [p.fields["warc-record-id"] for p in parts if p.fields] == [f"<urn:page:{i}>" for i in expected]
+    assert any(p.fields is None for p in parts)
+    if damage == "record":
+        assert [p.payload for p in parts if p.fields is None] == [texts[1]]
+
+
 # --- near-duplicates ---
 
 def test_components_equal_brute_force(documents):
