@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from meridian.operators.categorical import dense_index, md5_split
 from meridian.operators.joins import broadcast_if_small
 from meridian.operators.knn import knn_regress
+from meridian.operators.ridge import ridge_regress
 from meridian.session import run_dir
 from meridian.sources.tables import read_table
 
@@ -198,8 +199,7 @@ def estimator(name: str, n: int, sd: float, width: int = 0):
     """The MLlib estimator for one model name, penalties stated as in the objectives.
 
     MLlib minimises (1/2n)·RSS + λ(α‖w‖₁ + (1-α)/2‖w‖²) after scaling the label
-    by its deviation, so a sum-of-squares ridge penalty a·‖w‖² maps to
-    λ = a·sd/n, and the L2 part of an elastic net carries the same sd factor.
+    by its deviation, so the L2 part of an elastic net carries a factor sd.
     Penalised fits use the normal-equation solver when the layout is narrow
     enough; least squares uses L-BFGS from zero, which converges to the
     least-norm solution of the rank-deficient indicator layout.
@@ -209,8 +209,6 @@ def estimator(name: str, n: int, sd: float, width: int = 0):
     solver = "normal" if width <= NORMAL_SOLVER_MAX_FEATURES else "l-bfgs"
     if name == "linear":
         return LinearRegression(regParam=0.0, solver="l-bfgs", **lin)
-    if name == "ridge":
-        return LinearRegression(regParam=1.0 * sd / n, elasticNetParam=0.0, solver=solver, **lin)
     if name == "lasso":
         return LinearRegression(regParam=1.0, elasticNetParam=1.0, solver=solver, **lin)
     if name == "elastic_net":
@@ -240,6 +238,8 @@ def _fit_predict(features: DataFrame, name: str) -> DataFrame:
     test = features.where(F.col("split") == "test")
     if name == "knn":
         return knn_predictions(train, test).select(KEY, "prediction")
+    if name == "ridge":
+        return ridge_regress(train, test, KEY, LABEL, NUMERIC_FEATURES, *CATEGORICAL)
     n, sd = _label_sd(train)
     model = estimator(name, n, sd, n_features(features)).fit(train)
     return model.transform(test).select(KEY, "prediction")
