@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meridian.llm import (contamination, line_quality, secret_scan, sequence_packing, shingle_join, token_planes,
-                           toxicity, web_archive)
+from meridian.llm import (contamination, copy_groups, line_quality, secret_scan, sequence_packing, shingle_join,
+                           token_planes, toxicity, web_archive, whitening)
 from meridian.session import run_dir
 
 
@@ -74,6 +74,11 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return shingle_join.link_documents(_documents(spark, data_dir))
 
 
+def copy_groups_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of copies that every document belongs to, and which one of each group to keep."""
+    return copy_groups.group_copies(_documents(spark, data_dir))
+
+
 def benchmark_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test items that each document holds, as they are or edited."""
     return contamination.find_copies(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
@@ -82,3 +87,30 @@ def benchmark_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calibrated toxicity of every document."""
     return toxicity.score_toxicity(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four strongest components of every embedding, uncorrelated and of variance 1.
+
+    Entries are taken in steps of 1/256; equal embeddings count once in the fit.
+    """
+    rows = spark.read.parquet(f"{data_dir}/embeddings.parquet").where(whitening.usable(F.col("embedding"))).select(
+        "vec_id", F.transform("embedding", lambda c: F.floor(256 * c.cast("double"))).alias("steps"))
+    path = run_dir(spark, "embeddings")
+    rows.select("steps").distinct().write.parquet(path)
+    distinct = spark.read.parquet(path)
+    model = whitening.fit(distinct, "steps")
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, "
+                                         "explained double, identity_error double")
+    error = whitening.identity_error(distinct, "steps", model, 4)
+    share = model.variance / (model.variance.sum() or 1.0)
+    total = F.array(*(F.lit(int(s)) for s in model.total))
+    # Squares of sums over many vectors pass 64 bits before they are added up.
+    away = F.zip_with("steps", total, lambda x, s: (F.lit(model.n) * x - s).cast("decimal(19,0)"))
+    deviation = F.aggregate(away, F.lit(0).cast("decimal(38,0)"), lambda a, d: (a + d * d).cast("decimal(38,0)"))
+    white = whitening.whiten(rows.withColumn("deviation", deviation.cast("long")), "steps", model, 4)
+    return white.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).cast("int").alias("component"), F.lit(model.n).cast("long").alias("n"),
+        "deviation", "whitened", F.get(F.array(*map(F.lit, share[:4].tolist())), F.col("place")).alias("explained"),
+        F.lit(error).alias("identity_error"))
