@@ -1,7 +1,8 @@
 """Benchmark decontamination: n-gram seeds, then local alignment.
 
-Where two three-word seeds of a test item lie in a text about as far apart as
-in the item, a Smith-Waterman alignment of the words scores the passage, so
+Seeds are the three-word sequences of a test item that few other items hold, so
+phrases that many questions begin with lead nowhere.  Where two of them lie in a
+text about as far apart as in the item, a Smith-Waterman alignment of the words scores the passage, so
 edited and paraphrased copies are found as well.  How many documents hold a seed
 does not matter: a passage that was copied often is found in every one of them.
 """
@@ -20,6 +21,7 @@ from meridian.llm import textbytes as tb
 
 SEED = 3  # words
 MIN_SIMILARITY = 0.5
+MIN_WORDS = 8  # that an alignment has in common at least; all of them in a shorter item
 BLOCK = 20_000  # test items searched for at once; more are taken in turn
 MATCH, MISMATCH, GAP = 2, 1, 1
 _SLACK = 8  # words by which an alignment may stray from its seeds' diagonal, besides an eighth of the item
@@ -50,6 +52,11 @@ class Items:
         place = np.arange(len(grams))
         item = np.searchsorted(self.edges, place, "right") - 1
         whole = place + SEED <= self.edges[item + 1] if len(grams) else place.astype(bool)
+        # Rare seeds only: those that hardly more items hold than the item's rarest one.
+        _, which, held = np.unique(grams[whole], return_inverse=True, return_counts=True)
+        least = np.full(len(self.ids) + 1, len(grams) + 1)
+        np.minimum.at(least, item[whole], held[which])
+        whole[np.flatnonzero(whole)[held[which] > 2 * least[item[whole]] + 2]] = False
         order = np.argsort(grams[whole], kind="stable")
         self.item, self.place, seeds = item[whole][order], place[whole][order], grams[whole][order]
         self.seeds, self.first = np.unique(seeds, return_index=True)
@@ -125,8 +132,9 @@ def _matches(column: pa.Array, items: Items) -> pd.DataFrame:
         k += len(some)
         passages = padded(words, low[some], (high - low)[some], 0)
         wanted = padded(items.words, item_start[some], length[some], 1)
-        scores[some] = align(passages, wanted) / (MATCH * length[some])
-    spots = spots.assign(similarity=scores)
+        scores[some] = align(passages, wanted)
+    enough = scores >= MATCH * np.minimum(length, MIN_WORDS)
+    spots = spots.assign(similarity=np.where(enough, scores / (MATCH * length), 0))
     found = spots[spots["similarity"] >= MIN_SIMILARITY]
     return found.groupby(["text", "item"], as_index=False)["similarity"].max()
 
@@ -135,7 +143,8 @@ def find_copies(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", t
     """One row (doc_id, item_id, similarity) for each test item that a document holds.
 
     ``similarity`` is the alignment score as a share of the item's best
-    possible one.  ``benchmark`` has item_id and text.  Null and empty texts
+    possible one.  A copy has at least eight words in common with its item, or
+    all words of a shorter one.  ``benchmark`` has item_id and text.  Null and empty texts
     match nothing, nor do items of fewer than three words; repeated rows
     match each on its own.
     """

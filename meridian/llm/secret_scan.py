@@ -32,10 +32,11 @@ _ASSIGN = re.compile(
 _ASSIGN_HINT = r"""(password|passwd|secret|token|api_?key)["']? *[:=]"""
 _ACCESS = re.compile(rb"AKIA[A-Z0-9]+")
 _HEX = re.compile(rb"[0-9a-f]+")
-# Not secrets: digests by their lengths (MD5, SHA-1, SHA-2), UUIDs, and dates or numbers with separators.
+# Not secrets, wherever they stand in a run: digests by their lengths (MD5, SHA-1, SHA-2) and UUIDs.
 _KNOWN = re.compile(
-    rb"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"
-    rb"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9/_+=-]+)")
+    rb"(?<![0-9A-Za-z])(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}"
+    rb"|[0-9a-fA-F]{128}|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12})(?![0-9A-Za-z])")
+_PART = re.compile(rb"(?![0-9]+(?![0-9A-Za-z]))[0-9A-Za-z]{5,}")  # of a run; not a number
 _SEPARATOR = re.compile(rb"[/_+=-]")
 _CASE_CHANGE = re.compile(rb"[a-z][A-Z]")
 _CONSONANTS = re.compile(rb"[b-df-hj-np-tv-xz]{5}", re.IGNORECASE)  # in a row, as few words have them
@@ -56,11 +57,15 @@ def _encoding(path: str) -> tiktoken.Encoding:
 def is_random(run: bytes, vocabulary: str) -> bool:
     """Whether a run of key characters reads as random under the vocabulary.
 
+    Known identifiers are left out first.  What is left needs enough letters and
+    digits in parts of some length, unlike dates, paths and numbered names.
+
     Without digits it may also be a long word, or short ones joined by
     separators.  So at most an eighth may be separators, and letters of one case
     need a lower ratio or a row of consonants.
     """
-    if len(run) < MIN_RANDOM or _KNOWN.fullmatch(run):
+    run = _KNOWN.sub(b"", run)
+    if sum(map(len, _PART.findall(run))) < MIN_RANDOM:
         return False
     letters_only = not re.search(rb"[0-9]", run)
     if letters_only and 8 * len(_SEPARATOR.findall(run)) > len(run):

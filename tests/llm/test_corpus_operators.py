@@ -56,6 +56,14 @@ def test_keys_of_letters_alone_are_found():
     assert [r for r in keys + words if secret_scan.is_random(r.encode(), secret_scan.default_vocabulary())] == keys
 
 
+def test_identifiers_are_no_secrets():
+    key = "q7Zp2Xv9Lk4Tn8Wb3Rd6"  # made up
+    names = ["id=123E4567-E89B-12D3-A456-426614174000", "md5=" + "0123456789ABCDEF" * 2, "ISBN-978-3-16-148410-0",
+             "arXiv/2401-12345v2/fig-3-4-5", "2024/11/03/14-22-51/report-0093"]
+    found = [r for r in [*names, f"id={key}"] if secret_scan.is_random(r.encode(), secret_scan.default_vocabulary())]
+    assert found == [f"id={key}"]
+
+
 def test_a_key_without_digits_is_redacted(documents):
     text = "use qXvBzKtWmRpLsNdFgHjYcTuEaQwZxVbM here"  # made up
     row, = secret_scan.find_secrets(documents((1, text)), redact=True).collect()
@@ -274,6 +282,18 @@ def test_an_edited_copy_is_found_in_each_of_many_documents(spark, documents):
     assert sorted(r.doc_id for r in found) == list(range(50)) and all(r.similarity > 0.8 for r in found)
 
 
+def test_common_phrases_are_no_copies(spark, documents):
+    stem = "which of the following statements about"
+    items = [(i, f"{stem} {prose(700 + i, 5)}") for i in range(200)]
+    items += [(900, "What is the capital?"), (901, "Which of the following is true?")]
+    docs = documents((1, f"{prose(1, 40)} so what is the matter here {prose(2, 40)}"),
+                     (2, f"{prose(3, 40)} which of the following applies {prose(4, 40)}"),
+                     (3, f"{prose(5, 40)} {stem} nothing {prose(6, 40)}"),
+                     (4, f"{prose(7, 40)} what is the capital {prose(8, 40)}"), (5, f"oh {items[7][1]} well"))
+    found = contamination.find_copies(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(4, 900), (5, 7)}
+
+
 # --- toxicity ---
 
 def test_held_out_toxicity(spark, documents):
