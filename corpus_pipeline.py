@@ -22,7 +22,10 @@ def _with_text(docs: DataFrame, cleaned: DataFrame, text: str) -> DataFrame:
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop failing lines, and documents that are too short, repetitive or mostly such lines."""
+    """Drop failing lines, and documents that are too short, repetitive or mostly such lines.
+
+    That includes null and empty texts; repeated rows are judged alike.
+    """
     return _with_text(docs, line_quality.clean_lines(docs).where("kept"), "clean_text")
 
 
@@ -42,7 +45,10 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item, as it is or edited."""
+    """Drop documents that hold a benchmark item, as it is or edited.
+
+    Null and empty texts hold none and stay, and so do documents without an id.
+    """
     path = run_dir(spark, "benchmark_copies")
     contamination.find_copies(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).write.parquet(path)
     held = spark.read.parquet(path).select("doc_id").distinct()
@@ -50,15 +56,22 @@ def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def secret_scans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets in the texts with markers; every document stays."""
+    """Replace secrets in the texts with markers; every document stays, repeated ones and null texts as they are."""
     return _with_text(docs, secret_scan.find_secrets(docs, redact=True), "redacted_text")
 
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place all documents in training sequences of 4,096 tokens."""
+    """Token ids of all documents, cut and placed in training sequences of 4,096 tokens.
+
+    Texts that are null count as empty and have an end token alone; repeated
+    rows are placed each on its own.
+    """
     path = run_dir(spark, "pieces")
-    sequence_packing.cut_pieces(docs, END_OF_TEXT).drop("ids").write.parquet(path)
-    return sequence_packing.pack(spark.read.parquet(path))
+    sequence_packing.cut_pieces(docs, END_OF_TEXT).withColumn("number", F.monotonically_increasing_id()).write.parquet(
+        path)
+    pieces = spark.read.parquet(path)
+    places = sequence_packing.pack(pieces.drop("ids"), keys=("number",))
+    return places.join(pieces.select("number", "ids"), "number").drop("number")
 
 
 STAGES = [
