@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meridian.llm import textbytes as tb
 from meridian.session import ship_package
 
 SLICE = 1024  # members of a bucket in one block
@@ -87,4 +88,4 @@ def close_pairs(entries: DataFrame, sets: DataFrame, similar: int) -> DataFrame:
     ship_package(entries.sparkSession)
     return dealt(True).unionByName(dealt(False)).groupBy(
         F.pmod(F.xxhash64("bucket", "row", "column"), F.lit(tasks))).applyInPandas(
-        _near_threshold, "a long, b long").distinct()
+        tb.tidy(_near_threshold), "a long, b long").distinct()

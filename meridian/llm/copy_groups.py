@@ -24,16 +24,18 @@ from meridian.llm import minhash
 from meridian.llm import textbytes as tb
 from meridian.llm.close_pairs import close_pairs, sketch
 from meridian.llm.shingle_join import components
+from meridian.operators.joins import broadcast_if_small
 from meridian.session import run_dir
 
 SHINGLE = 4  # words
 SIMILAR = 80  # percent of the union that two sets have in common
 BAND = 5  # places of the signature
 ROUNDS = 2  # of comparing with single members
+MOST_SENT = 1_000_000  # keys of 8 bytes that are broadcast; more are joined by a shuffle
 
 
 def _signed(docs: DataFrame) -> DataFrame:
-    """Size, set key, bands, sketch and shingles of every document; copies within a batch hold only the first two."""
+    """Size, set key, bands and text of every document; copies within a batch hold only the first two."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in tb.text_batches(batches, "text"):
             shingles, offsets = minhash.shingle_sets(batch.column("text"), SHINGLE)
@@ -45,24 +47,30 @@ def _signed(docs: DataFrame) -> DataFrame:
             first &= sizes > 0
             kept = np.repeat(first, sizes)
             ends = np.concatenate([[0], np.cumsum(sizes[first])])
-            only = shingles[kept]
-            signed = minhash.signatures(only, ends)
+            signed = minhash.signatures(shingles[kept], ends)
             bands = np.zeros((len(signed), minhash.PLACES // BAND), dtype=np.uint64)
             bands += np.arange(bands.shape[1], dtype=np.uint64)
             for k in range(BAND):
                 bands = tb.mix(bands) + signed[:, k::BAND]
-            place = np.cumsum(first) - 1
-            where = pa.array(place, mask=~first)
-            lists = pa.ListArray.from_arrays
-            of_first = {
-                "bands": lists(np.arange(len(bands) + 1, dtype=np.int32) * bands.shape[1], bands.view(np.int64).ravel()),
-                "sketch": pa.array([sketch(only[a:b], int(b - a)) for a, b in zip(ends[:-1], ends[1:])], pa.binary()),
-                "shingles": lists(ends.astype(np.int32), only.view(np.int64))}
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "key": keys, "n": sizes}
-                                             | {name: values.take(where) for name, values in of_first.items()})
+            lists = pa.ListArray.from_arrays(np.arange(len(bands) + 1, dtype=np.int32) * bands.shape[1],
+                                             bands.view(np.int64).ravel())
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": batch.column("doc_id"), "key": keys, "n": sizes,
+                "bands": lists.take(pa.array(np.cumsum(first) - 1, mask=~first)),
+                "text": batch.column("text").take(pa.array(np.arange(len(keys)), mask=~first))})
 
-    return tb.map_arrow(docs, run, "doc_id long, key long, n long, bands array<long>, sketch binary, "
-                                   "shingles array<long>")
+    return tb.map_arrow(docs, run, "doc_id long, key long, n long, bands array<long>, text string")
+
+
+def _full_sets(texts: DataFrame) -> DataFrame:
+    """Shingles and sketch of every text."""
+    def measure(column: pa.Array) -> dict[str, pa.Array]:
+        shingles, offsets = minhash.shingle_sets(column, SHINGLE)
+        parts = [sketch(shingles[a:b], int(b - a)) for a, b in zip(offsets[:-1], offsets[1:])]
+        return {"shingles": pa.ListArray.from_arrays(offsets.astype(np.int32), shingles.view(np.int64)),
+                "sketch": pa.array(parts, pa.binary())}
+
+    return tb.map_texts(texts, "text", "shingles array<long>, sketch binary", measure, keep_text=False)
 
 
 def group_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -77,15 +85,17 @@ def group_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     spark = docs.sparkSession
     folder = run_dir(spark, "copy_groups")
     _signed(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))).write.parquet(
-        f"{folder}/documents")
+        f"{folder}/documents", compression="zstd")
     signed = spark.read.parquet(f"{folder}/documents")
 
     buckets = signed.select("key", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.min("key").alias("x"), F.max("key").alias("y")).where("x != y")
     buckets.join(shared.select("bucket"), "bucket").distinct().write.parquet(f"{folder}/entries")
     entries = spark.read.parquet(f"{folder}/entries")
-    (signed.where("shingles is not null").join(entries.select("key").distinct(), "key", "left_semi")
-     .dropDuplicates(["key"]).select("key", "n", "sketch", "shingles").write.parquet(f"{folder}/sets"))
+    # Few documents have candidates; a small table of their keys spares the others' texts the way to them.
+    candidates = broadcast_if_small(entries.select("key").distinct(), MOST_SENT)
+    texts = signed.where("text is not null").join(candidates, "key", "left_semi").dropDuplicates(["key"])
+    _full_sets(texts.select("key", "n", "text")).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
 
     def confirm(pairs: DataFrame, name: str) -> DataFrame:

@@ -98,4 +98,4 @@ def pack(pieces: DataFrame, capacity: int = 4096, keys: tuple[str, ...] = ("doc_
     ship_package(pieces.sparkSession)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema.fields)
     dealt = pieces.withColumn("_group", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
-    return dealt.groupBy("_group").applyInPandas(run, f"{schema}, sequence_id long, offset long")
+    return dealt.groupBy("_group").applyInPandas(tb.tidy(run), f"{schema}, sequence_id long, offset long")

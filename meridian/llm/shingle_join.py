@@ -27,9 +27,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meridian.llm import textbytes as tb
+from meridian.llm.close_pairs import close_pairs, sketch
 from meridian.session import run_dir, ship_package
 
 SHINGLE = 5  # words
+SIMILAR = 75  # percent of the union that two sets have in common
 RARE = 24  # a shingle of more documents belongs to the frequent class
 ROUNDS = 2  # of comparing with single members before the rest is compared in full
 PIVOTS = 8  # different members that a large group is compared with in a round
@@ -153,14 +155,15 @@ def _index(group: pd.DataFrame) -> pd.DataFrame:
     order = np.lexsort((packed, which))
     packed, counts = packed[order] >> np.uint64(12), counts[order]
     edges = np.concatenate([[0], np.cumsum(np.bincount(which, minlength=len(keys)))])
-    entries, places, sets = [None] * len(keys), [None] * len(keys), [None] * len(keys)
+    entries, places, sets, bits = ([None] * len(keys) for _ in range(4))
     for i in np.flatnonzero(lone & (sizes - np.diff(edges) < sizes // 4 + 1) & (sizes > 0)):
         a, b = edges[i], edges[i + 1]
         found, places[i] = signatures(packed[a:b], counts[a:b], int(sizes[i]))
         entries[i] = found.view(np.int64)
         sets[i] = packed[a:b].view(np.int64)
+        bits[i] = sketch(packed[a:b], int(sizes[i]))
     return pd.DataFrame({"doc_id": pd.array(list(facts["ids"]), dtype="Int64"), "key": keys, "n_shingles": sizes,
-                         "entries": entries, "places": places, "shared": sets})
+                         "entries": entries, "places": places, "shared": sets, "sketch": bits})
 
 
 def components(edges: DataFrame, folder: str) -> DataFrame:
@@ -200,16 +203,17 @@ def link_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     buckets = 1 << max(0, (docs.count() // _DOCS_PER_BUCKET).bit_length())
     ship_package(spark)
-    counted = _spread(docs, buckets).groupBy("bucket").applyInPandas(_count, _REPLY)
+    counted = _spread(docs, buckets).groupBy("bucket").applyInPandas(tb.tidy(_count), _REPLY)
     counted.groupBy("slice").applyInPandas(
-        _index, "doc_id long, key long, n_shingles long, entries array<long>, places array<int>, "
-        "shared array<long>"
+        tb.tidy(_index), "doc_id long, key long, n_shingles long, entries array<long>, places array<int>, "
+        "shared array<long>, sketch binary"
     ).write.parquet(f"{folder}/documents")
     indexed = spark.read.parquet(f"{folder}/documents")
 
     # Distinct sets only; equal keys are equal sets.
     sets = indexed.where("size(entries) > 0").dropDuplicates(["key"]).select(
-        "key", F.col("n_shingles").alias("n"), "entries", "places", "shared")
+        "key", F.col("n_shingles").alias("n"), "entries", "places", "shared", "sketch",
+        (F.col("n_shingles") - F.size("shared")).alias("unsketched"))
     sets.write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
     entries = sets.select("key", "n", F.explode(F.arrays_zip("entries", "places")).alias("e")).select(
@@ -223,7 +227,7 @@ def link_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         right = sets.select(F.col("key").alias("b"), F.col("n").alias("n_b"), F.col("shared").alias("set_b"))
         common = F.size(F.array_intersect("set_a", "set_b"))
         (pairs.join(right, "b").join(left, "a").withColumn("common", common)
-         .where("100 * common >= 75 * (n_a + n_b - common)").select("a", "b").write.parquet(f"{folder}/{name}"))
+         .where(f"100 * common >= {SIMILAR} * (n_a + n_b - common)").select("a", "b").write.parquet(f"{folder}/{name}"))
         return spark.read.parquet(f"{folder}/{name}")
 
     # Members of an entry are compared with one of them, another one each time, as long as that joins many.
@@ -242,14 +246,9 @@ def link_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         labelled.join(apart.select("entry"), "entry").write.parquet(f"{folder}/apart{turn}")
         entries = spark.read.parquet(f"{folder}/apart{turn}")
 
-    # What is still apart under an entry is compared in full.  The first entry that similar sets share
-    # leaves room behind its place for the overlap that they need.
-    one, two = (entries.select("entry", *(F.col(c).alias(f"{c}_{side}") for c in ("key", "n", "place", "label")))
-                for side in "ab")
-    rest = (one.join(two, "entry").where("key_a < key_b and label_a != label_b")
-            .where("7 * least(n_a - place_a, n_b - place_b) >= 3 * (n_a + n_b)")
-            .where("4 * least(n_a, n_b) >= 3 * greatest(n_a, n_b)")
-            .select(F.col("key_a").alias("a"), F.col("key_b").alias("b")).distinct())
+    # What is still apart under an entry is searched by sketches of the shared shingles.
+    close_pairs(entries.withColumn("bucket", F.col("entry")), sets, SIMILAR).write.parquet(f"{folder}/close")
+    rest = spark.read.parquet(f"{folder}/close")
     label = components(links.unionByName(verify(rest, "links_apart")), f"{folder}/labels")
 
     members = indexed.select("doc_id", "n_shingles", "key").join(

@@ -169,7 +169,7 @@ def near_words(words: DataFrame) -> DataFrame:
     tasks = max(1, 4 * words.count() // GROUP)
     ship_package(words.sparkSession)
     found = halves.groupBy(F.pmod(F.xxhash64(*key, "slice"), F.lit(tasks))).applyInPandas(
-        _near_words, "word string, n_near long, near_n long, near string")
+        tb.tidy(_near_words), "word string, n_near long, near_n long, near string")
     best = F.min(F.struct((-F.col("near_n")).alias("less"), "near"))
     return found.groupBy("word").agg(F.sum("n_near").alias("n_near"), best.alias("best")).select(
         "word", "n_near", F.col("best.near").alias("near"), (-F.col("best.less")).alias("near_n"))

@@ -7,9 +7,12 @@ never occurs inside a multi-byte character.
 
 from __future__ import annotations
 
+import ctypes
+import functools
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -131,11 +134,41 @@ def windows(values: np.ndarray, n: int) -> np.ndarray:
     return mix(out)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system.
+
+    Python workers live on between tasks, and allocators keep some hundred MB in
+    each of them, which idle workers would hold for nothing.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU library has it
+    if trim:
+        trim(0)
+
+
+def tidy(run: Callable[[pd.DataFrame], pd.DataFrame]) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """A function for ``applyInPandas`` that leaves no freed memory behind."""
+    @functools.wraps(run)
+    def whole(group: pd.DataFrame) -> pd.DataFrame:
+        try:
+            return run(group)
+        finally:
+            release_memory()
+
+    return whole
+
+
 def map_arrow(rows: DataFrame, run: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]],
               schema: StructType | str) -> DataFrame:
-    """``mapInArrow`` with this package at hand on the executors."""
+    """``mapInArrow`` with this package at hand on the executors; no freed memory stays behind a batch."""
+    def tidily(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in run(batches):
+            yield batch
+            del batch
+            release_memory()
+
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(run, schema)
+    return rows.mapInArrow(tidily, schema)
 
 
 def map_texts(docs: DataFrame, text: str, added: str,
