@@ -14,7 +14,7 @@ post is ever compared with every topic.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meridian.functions.text import letter_tokens, topic_words
@@ -187,6 +187,44 @@ def topic_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/means")
 
 
+def outlet_topic_slant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each outlet's mean score on a topic lies from that of all other outlets.
+
+    ``z`` sets the gap in relation to what chance would give for as many posts.
+    """
+    content = search_posts(spark, data_dir, cap=None).where("text != ''").select("account", "topic", "post_id", "text")
+    path = run_dir(spark, "outlet_topic_slant")
+    content.write.parquet(path)
+    content = spark.read.parquet(path)
+    scores = score_posts(distinct_on(content.select("post_id", "text"), ["post_id"]),
+                         read_table(spark, data_dir, "lexicon"))
+    own = content.join(scores, "post_id").groupBy("account", "topic").agg(
+        F.count("*").alias("posts"), F.avg("score").alias("mean_score"), F.var_samp("score").alias("variance"),
+        F.sum("score").alias("total"), F.sum(F.col("score") * F.col("score")).alias("squares"),
+        F.min("score").alias("low"), F.max("score").alias("high"))
+
+    # The other outlets of a topic are the rows before and after this one.
+    rows = Window.partitionBy("topic").orderBy("account")
+    before = rows.rowsBetween(Window.unboundedPreceding, -1)
+    after = rows.rowsBetween(1, Window.unboundedFollowing)
+
+    def others(column: str) -> Column:
+        return sum(F.coalesce(F.sum(column).over(w), F.lit(0)) for w in (before, after))
+
+    pooled = own.select(
+        "*", others("posts").alias("n"), others("total").alias("others_total"), others("squares").alias("others_squares"),
+        F.least(*(F.min("low").over(w) for w in (before, after))).alias("others_low"),
+        F.greatest(*(F.max("high").over(w) for w in (before, after))).alias("others_high"))
+    mean = F.when(F.col("n") > 0, F.col("others_total") / F.col("n"))
+    spread = (F.col("others_squares") - F.col("others_total") * mean) / (F.col("n") - 1)
+    varied = (F.col("low") < F.col("high")) & (F.col("others_low") < F.col("others_high"))
+    gap = F.col("mean_score") - mean
+    return pooled.select(
+        F.col("account").alias("agency"), "topic", "posts", "mean_score", F.col("n").alias("others_posts"),
+        mean.alias("others_mean"), gap.alias("gap"),
+        F.when(varied, gap / F.sqrt(F.col("variance") / F.col("posts") + spread / F.col("n"))).alias("z"))
+
+
 def utc_day(ts):
     """UTC calendar date of an instant, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))

@@ -19,7 +19,7 @@ from meridian.operators.joins import broadcast_if_small
 from meridian.operators.recurrent import LSTMConfig, LSTMRegressor, make_windows, seed_for
 from meridian.operators.series import (
     HORIZON, SERIES_KEY, WINDOW, add_hours, clean_series, holdout, hours_between,
-    lag_windows, minmax_scaled, parse_period, parse_value, per_series_train_range,
+    in_range, lag_windows, minmax_scaled, parse_period, parse_value, per_series_train_range,
     series_window, with_positions)
 from meridian.session import run_dir
 from meridian.sources.tables import read_table
@@ -315,3 +315,29 @@ def series_anomalies(spark: SparkSession, data_dir: str, deviations: float = 3.0
     return (joined.withColumn("direction", direction).where(F.col("direction").isNotNull())
             .select(F.col("name").alias("respondent"), "type_name", F.col("ds").alias("period"),
                     "value", "yhat", "yhat_lower", "yhat_upper", "direction"))
+
+
+def grid_daily_report(spark: SparkSession, data_dir: str, start: str = "2024-11-01",
+                      end: str = "2024-12-01") -> DataFrame:
+    """Energy and emissions per balancing area and UTC date, for dates from ``start`` and before ``end``.
+
+    ``imbalance`` is what generation exceeds interchange and demand by, over the
+    hours that have all three; ``co2_rate`` is emissions per generated unit, over
+    the hours that have both.
+    """
+    measures = {"demand": "Demand", "generation": "Net generation", "interchange": "Total interchange",
+                "co2": "CO2 Emissions Generated"}
+    readings = in_range(read_table(spark, data_dir, "grid_readings"), start, end).where(
+        F.col("type_name").isin(*measures.values()))
+    readings = readings.select("respondent", "type_name", parse_period(F.col("period")).alias("period"),
+                               parse_value(F.col("value")).alias("value")).where("period is not null and value is not null")
+    # Repeated readings of an hour are copies, so one value for each measure removes them.
+    hours = readings.groupBy("respondent", "period").agg(
+        *(F.max(F.when(F.col("type_name") == name, F.col("value"))).alias(c) for c, name in measures.items()))
+    balance = F.expr("generation - interchange - demand")
+    both = F.expr("co2 is not null and generation is not null")
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("period") / 86400).cast("int"))
+    return hours.groupBy("respondent", day.alias("day")).agg(
+        *(F.sum(c).alias(c) for c in measures), F.count(balance).alias("balance_hours"),
+        F.sum(balance).alias("imbalance"),
+        F.try_divide(F.sum(F.when(both, F.col("co2"))), F.sum(F.when(both, F.col("generation")))).alias("co2_rate"))

@@ -98,3 +98,10 @@ def test_additive_width_of_a_constant_series_is_below_the_noise_floor():
     hours = np.arange(500.0)
     fit = fit_forecast(hours, np.full(500, 1234.5), np.empty(0))
     assert (np.abs(fit["yhat"] - 1234.5) < 1e-6 * (1 + np.abs(fit["yhat"]))).all()
+
+
+def test_daily_reports_of_adjoining_ranges_add_up(spark, sf0001):
+    parts = [series.grid_daily_report(spark, sf0001, a, b).collect()
+             for a, b in (("2024-11-01", "2024-11-09"), ("2024-11-09", "2024-12-01"), ("2024-11-01", "2024-12-01"))]
+    rows = [{(r.respondent, r.day): r.balance_hours for r in part} for part in parts]
+    assert rows[0] and not set(rows[0]) & set(rows[1]) and rows[0] | rows[1] == rows[2]
