@@ -33,27 +33,43 @@ def sketch(values: np.ndarray, size: int) -> bytes:
 
 def _near_threshold(rows: pd.DataFrame) -> pd.DataFrame:
     """Pairs of an asking and a listed member of a block whose sketches allow the wanted similarity."""
-    found, similar = [], int(rows["similar"].iloc[0])
-    for _, block in rows.groupby(["bucket", "row", "column"]):
-        asking, listed = ({width: (np.frombuffer(b"".join(part["sketch"]), np.uint64).reshape(len(part), -1),
-                                   *(part[c].to_numpy() for c in ("n", "unsketched", "key", "label")))
-                           for width, part in side.groupby(side["sketch"].str.len())}
-                          for side in (block[block["asks"]], block[~block["asks"]]))
-        for width, (ask, *facts) in asking.items():
-            for other in {width // 2, width, 2 * width} & set(listed):
-                bits, n, unsketched, key, label = listed[other]
-                own_bits = ask
-                if other > width:
-                    bits = bits[:, :width // 8] ^ bits[:, width // 8:]
-                elif other < width:
-                    own_bits = ask[:, :other // 8] ^ ask[:, other // 8:]
-                for one, size, more, own, home in zip(own_bits, *facts):
-                    # With a union of u members and s of them in common, two sets differ in u - s members.
-                    apart = np.bitwise_count(bits ^ one).sum(axis=1, dtype=np.int64) + unsketched + more
-                    fits = ((100 + similar) * apart <= (100 - similar) * (n + size)) & (label != home) & (
-                        100 * np.minimum(n, size) >= similar * np.maximum(n, size))
-                    found.append(np.column_stack([np.minimum(key[fits], own), np.maximum(key[fits], own)]))
-    pairs = np.unique(np.concatenate(found), axis=0) if found else np.zeros((0, 2), np.int64)
+    found, similar = [np.zeros((0, 2), np.int64)], int(rows["similar"].iloc[0])
+    rows = rows.assign(width=rows["sketch"].str.len()).sort_values(["bucket", "row", "column", "asks", "width"])
+    block = rows[["bucket", "row", "column"]].to_numpy()
+    sketches, n, unsketched, key, label, asks, width = (
+        rows[c].to_numpy() for c in ("sketch", "n", "unsketched", "key", "label", "asks", "width"))
+    fresh = np.append(True, (block[1:] != block[:-1]).any(axis=1))
+    turn = fresh | np.append(True, (asks[1:] != asks[:-1]) | (width[1:] != width[:-1]))
+    starts = np.flatnonzero(turn)
+    block = np.cumsum(fresh)
+    listed, current = {}, 0
+    # Members of a block that play the same part and have sketches of one width follow each other, listed ones first.
+    for a, b in zip(starts.tolist(), np.append(starts[1:], len(rows)).tolist()):
+        if block[a] != current:
+            listed, current = {}, block[a]
+        own = np.frombuffer(b"".join(sketches[a:b]), np.uint64).reshape(b - a, -1)
+        half = own.shape[1] // 2
+        if not asks[a]:
+            listed[own.shape[1]] = slice(a, b), own
+            continue
+        for other in {half, own.shape[1], 2 * own.shape[1]} & set(listed):
+            them, bits = listed[other]
+            one = own
+            if other > own.shape[1]:
+                bits = bits[:, :own.shape[1]] ^ bits[:, own.shape[1]:]
+            elif other < own.shape[1]:
+                one = own[:, :half] ^ own[:, half:]
+            for k in range(b - a):
+                # With a union of u members and s of them in common, two sets differ in u - s members.
+                size = n[a + k]
+                apart = np.bitwise_count(bits ^ one[k]).sum(axis=1, dtype=np.int64) + unsketched[them] + unsketched[a + k]
+                fits = (100 + similar) * apart <= (100 - similar) * (n[them] + size)
+                if fits.any():
+                    fits &= (label[them] != label[a + k]) & (
+                        100 * np.minimum(n[them], size) >= similar * np.maximum(n[them], size))
+                    near = key[them][fits]
+                    found.append(np.column_stack([np.minimum(near, key[a + k]), np.maximum(near, key[a + k])]))
+    pairs = np.unique(np.concatenate(found), axis=0)
     return pd.DataFrame({"a": pairs[:, 0], "b": pairs[:, 1]})
 
 

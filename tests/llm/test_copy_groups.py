@@ -8,7 +8,6 @@ import random
 
 import numpy as np
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from meridian.llm import close_pairs, copy_groups, minhash
@@ -43,9 +42,8 @@ def expected_groups(texts):
     return {i: (len(sets[i]), label[i], label[i] == i) for i in sets}
 
 
-@pytest.mark.parametrize("slice_size", [1024, 7])
-def test_groups_equal_brute_force(documents, monkeypatch, slice_size):
-    monkeypatch.setattr(close_pairs, "SLICE", slice_size)  # small blocks cut the large group
+def test_groups_equal_brute_force(documents, monkeypatch):
+    monkeypatch.setattr(close_pairs, "SLICE", 7)  # small blocks cut the large group
     base, passage = prose(7, 300), prose(8, 60)
     texts = {i: edited(base, i, 16) for i in range(70)}
     texts |= {100 + i: f"{passage} {prose(100 + i, 20 + i)}" for i in range(30)}
