@@ -212,7 +212,8 @@ def outlet_topic_slant(spark: SparkSession, data_dir: str) -> DataFrame:
         return sum(F.coalesce(F.sum(column).over(w), F.lit(0)) for w in (before, after))
 
     pooled = own.select(
-        "*", others("posts").alias("n"), others("total").alias("others_total"), others("squares").alias("others_squares"),
+        "*", others("posts").alias("n"), others("total").alias("others_total"),
+        others("squares").alias("others_squares"),
         F.least(*(F.min("low").over(w) for w in (before, after))).alias("others_low"),
         F.greatest(*(F.max("high").over(w) for w in (before, after))).alias("others_high"))
     mean = F.when(F.col("n") > 0, F.col("others_total") / F.col("n"))

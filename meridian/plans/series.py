@@ -329,8 +329,9 @@ def grid_daily_report(spark: SparkSession, data_dir: str, start: str = "2024-11-
                 "co2": "CO2 Emissions Generated"}
     readings = in_range(read_table(spark, data_dir, "grid_readings"), start, end).where(
         F.col("type_name").isin(*measures.values()))
-    readings = readings.select("respondent", "type_name", parse_period(F.col("period")).alias("period"),
-                               parse_value(F.col("value")).alias("value")).where("period is not null and value is not null")
+    readings = readings.select(
+        "respondent", "type_name", parse_period(F.col("period")).alias("period"),
+        parse_value(F.col("value")).alias("value")).where("period is not null and value is not null")
     # Repeated readings of an hour are copies, so one value for each measure removes them.
     hours = readings.groupBy("respondent", "period").agg(
         *(F.max(F.when(F.col("type_name") == name, F.col("value"))).alias(c) for c, name in measures.items()))
