@@ -42,7 +42,7 @@ def word_counts(docs: DataFrame, text: str = "text", shortest: int = 7) -> DataF
             letter = _ASCII_LETTER[data] | accent
             letter[1:] |= accent[:-1]
             start, end, _ = tb.runs(letter, offsets)
-            accents = np.concatenate([[0], np.cumsum(accent)])
+            accents = np.concatenate([[0], np.cumsum(accent, dtype=np.int32)])
             long = end - start - (accents[end] - accents[start]) >= shortest
             start, end = start[long], end[long]
             _, first, times = np.unique(tb.span_hashes(data, start, end), return_index=True, return_counts=True)
