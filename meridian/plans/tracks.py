@@ -9,18 +9,22 @@ a category never seen in training sets no indicator.
 
 from __future__ import annotations
 
+from multiprocessing.pool import ThreadPool
+
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.regression import (
-    DecisionTreeRegressor, GBTRegressor, LinearRegression, RandomForestRegressor)
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from meridian.operators.boosting import boosted_predictions
 from meridian.operators.categorical import dense_index, md5_split
 from meridian.operators.joins import broadcast_if_small
 from meridian.operators.knn import knn_regress
-from meridian.operators.ridge import ridge_regress
-from meridian.session import run_dir
+from meridian.operators.ridge import least_squares_regress, ridge_regress
+from meridian.operators.trees import tree_predictions
+from meridian.session import run_dir, ship_package
 from meridian.sources.tables import read_table
 
 # Genre values left out of the model table, compared exactly.
@@ -30,10 +34,8 @@ NUMERIC_FEATURES = ("acousticness", "danceability", "energy", "instrumentalness"
 CATEGORICAL = ("genre", "artist_name")
 KEY, LABEL = "unnamed_0", "popularity"
 SEED = 1
-# Depth limit MLlib imposes on a single tree; "unlimited" trees stop here.
-MAX_TREE_DEPTH = 30
-# Thresholds a deep tree may choose from per feature; indicators only ever use two.
-MAX_TREE_BINS = 1024
+# Models of the leaderboard that are fitted at the same time.
+PARALLEL_MODELS = 4
 
 
 def tracks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,35 +202,23 @@ def estimator(name: str, n: int, sd: float, width: int = 0):
 
     MLlib minimises (1/2n)·RSS + λ(α‖w‖₁ + (1-α)/2‖w‖²) after scaling the label
     by its deviation, so the L2 part of an elastic net carries a factor sd.
-    Penalised fits use the normal-equation solver when the layout is narrow
-    enough; least squares uses L-BFGS from zero, which converges to the
-    least-norm solution of the rank-deficient indicator layout.
+    They use the normal-equation solver when the layout is narrow enough.
     """
     common = dict(featuresCol="features", labelCol=LABEL, predictionCol="prediction")
     lin = dict(standardization=False, fitIntercept=True, maxIter=1000, tol=1e-12, **common)
     solver = "normal" if width <= NORMAL_SOLVER_MAX_FEATURES else "l-bfgs"
-    if name == "linear":
-        return LinearRegression(regParam=0.0, solver="l-bfgs", **lin)
     if name == "lasso":
         return LinearRegression(regParam=1.0, elasticNetParam=1.0, solver=solver, **lin)
     if name == "elastic_net":
         l1, l2 = 1.0 * 0.5, 1.0 * 0.5 * sd
         return LinearRegression(regParam=l1 + l2, elasticNetParam=l1 / (l1 + l2), solver=solver,
                                 **lin)
-    if name == "extra_tree":
-        return RandomForestRegressor(numTrees=1, bootstrap=False, featureSubsetStrategy="onethird",
-                                     maxDepth=MAX_TREE_DEPTH, maxBins=MAX_TREE_BINS, seed=SEED,
-                                     **common)
-    if name == "gbt":
-        return GBTRegressor(maxIter=100, maxDepth=3, stepSize=0.1, seed=SEED, **common)
-    if name == "tree":
-        return DecisionTreeRegressor(maxDepth=MAX_TREE_DEPTH, maxBins=MAX_TREE_BINS, seed=SEED,
-                                     **common)
-    if name == "xgb_style":
-        return GBTRegressor(maxIter=100, maxDepth=6, stepSize=0.3, seed=SEED, **common)
     raise ValueError(name)
 
 
+# Trees, depth, rate and leaf penalty of the boosted models.
+BOOSTED = {"gbt": (100, 3, 0.1, 0.0), "xgb_style": (100, 6, 0.3, 1.0)}
+
 MODELS = ("linear", "ridge", "lasso", "elastic_net", "extra_tree", "gbt", "knn", "tree",
           "xgb_style")
 
@@ -238,8 +228,15 @@ def _fit_predict(features: DataFrame, name: str) -> DataFrame:
     test = features.where(F.col("split") == "test")
     if name == "knn":
         return knn_predictions(train, test).select(KEY, "prediction")
+    if name == "linear":
+        return least_squares_regress(train, test, KEY, LABEL, NUMERIC_FEATURES, *CATEGORICAL)
     if name == "ridge":
         return ridge_regress(train, test, KEY, LABEL, NUMERIC_FEATURES, *CATEGORICAL)
+    if name in BOOSTED:
+        return boosted_predictions(features, F.col("split") == "train", KEY, LABEL, *BOOSTED[name], seed=SEED)
+    if name in ("tree", "extra_tree"):
+        return tree_predictions(features, F.col("split") == "train", KEY, LABEL, NUMERIC_FEATURES, CATEGORICAL,
+                                random=name == "extra_tree", seed=SEED)
     n, sd = _label_sd(train)
     model = estimator(name, n, sd, n_features(features)).fit(train)
     return model.transform(test).select(KEY, "prediction")
@@ -317,9 +314,14 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "model_leaderboard")
     features = feature_table(spark, data_dir).cache()
     labels = features.where(F.col("split") == "test").select(KEY, LABEL)
-    for name in MODELS:
-        _fit_predict(features, name).withColumn("model", F.lit(name)) \
-            .write.parquet(f"{out}/predictions/model={name}")
+
+    def fit(name: str) -> None:
+        _fit_predict(features, name).write.parquet(f"{out}/predictions/model={name}")
+
+    ship_package(spark)
+    # Boosting is many short jobs in a row; other models use the cores meanwhile.
+    with ThreadPool(PARALLEL_MODELS) as pool:
+        pool.map(inheritable_thread_target(spark)(fit), MODELS, chunksize=1)
     preds = spark.read.parquet(f"{out}/predictions").join(labels, KEY)
     board = metrics(preds)
     ranked = board.withColumn("rank", F.row_number().over(

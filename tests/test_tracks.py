@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from meridian.operators.categorical import dense_index, md5_split
 from meridian.operators.knn import knn_regress
+from meridian.operators.ridge import least_squares_regress
 from meridian.plans import tracks
 
 
@@ -89,6 +90,28 @@ def test_ridge_is_exact_with_thousands_of_artists(spark):
     assert np.allclose([got[i] for i in range(5500, n)], want, rtol=0, atol=1e-6)
 
 
+def test_least_squares_takes_the_solution_of_least_norm(spark):
+    rng = np.random.default_rng(8)
+    # Artists that keep to one genre and one tempo leave many equally good fits;
+    # the last rows have a genre or an artist without training rows.
+    n = 160
+    genre, artist = rng.integers(0, 5, n), rng.integers(0, 50, n)
+    genre[artist < 30] = artist[artist < 30] % 5
+    genre[-3:], artist[-6:] = 9, 99
+    X = np.column_stack([rng.random(n), 1000 * rng.random(n), artist % 4, np.full(n, 3)]).astype(float)
+    y = rng.normal(50, 20, n)
+    table = spark.createDataFrame([(i, f"g{genre[i]}", f"a{artist[i]}", float(y[i]), *map(float, X[i]))
+                                   for i in range(n)], "id long, g string, a string, y double, p double, "
+                                                       "q double, r double, s double")
+    got = dict(least_squares_regress(table.where("id < 120"), table.where("id >= 120"), "id", "y",
+                                     ["p", "q", "r", "s"], "g", "a").collect())
+    full = np.column_stack([X, genre[:, None] == np.unique(genre[:120]), artist[:, None] == np.unique(artist[:120])])
+    centre = full[:120].mean(0)
+    w = np.linalg.lstsq(full[:120] - centre, y[:120] - y[:120].mean(), rcond=None)[0]
+    want = (full[120:] - centre) @ w + y[:120].mean()
+    assert np.allclose([got[i] for i in range(120, n)], want, rtol=1e-6, atol=0)
+
+
 def test_assemble_layout(spark, sf0001):
     rows = tracks.assemble_features(spark, sf0001).collect()
     sizes = {r.size for r in rows}
@@ -103,14 +126,3 @@ def test_genre_exclude_keeps_nulls(spark, sf001):
     assert out.where(F.col("genre").isin(*tracks.EXCLUDED_GENRES)).count() == 0
     raw = tracks.tracks(spark, sf001)
     assert out.where(F.col("genre").isNull()).count() == raw.where(F.col("genre").isNull()).count()
-
-
-def test_deep_tree_separates_every_distinct_value(spark):
-    from pyspark.ml.feature import VectorAssembler
-
-    # A steady label keeps the tree balanced, well inside its depth limit.
-    rows = spark.range(200).select(F.col("id").cast("double").alias("x"),
-                                   F.col("id").cast("double").alias(tracks.LABEL))
-    table = VectorAssembler(inputCols=["x"], outputCol="features").transform(rows)
-    fitted = tracks.estimator("tree", 200, 1.0).fit(table).transform(table)
-    assert fitted.where(F.abs(F.col("prediction") - F.col(tracks.LABEL)) > 1e-9).count() == 0
