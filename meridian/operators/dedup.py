@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Groups of map tasks that rank a key's rows apart before their best are ranked together.
+MAP_GROUPS = 256
+
 
 def distinct_on(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key, for tables whose rows equal in ``keys`` are copies.
@@ -26,21 +29,17 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -
 
 def limit_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int,
                   position_col: str | None = None) -> DataFrame:
-    """Keep the first ``n`` rows per key under ``order``.
+    """Keep the first ``n`` rows per key under ``order`` (which must break every tie).
 
-    With ``row_number() <= n`` the planner inserts a per-partition top-n
-    before the shuffle (window group limit), so a hot key ships at most ``n``
-    rows from each map task instead of all of its rows.  The planner only
-    does this for ``n`` up to ``spark.sql.optimizer.windowGroupLimitThreshold``,
-    so the setting is raised to ``n`` when it is lower.
+    Rows are ranked twice: within a key's rows from one group of map tasks,
+    then within the key.  A hot key is thus spread over ``MAP_GROUPS`` tasks,
+    and the last one ranks at most ``n`` rows of each.
     """
-    conf = df.sparkSession.conf
-    key = "spark.sql.optimizer.windowGroupLimitThreshold"
-    if int(conf.get(key, "1000")) < n:
-        conf.set(key, str(n))
-    w = Window.partitionBy(*keys).orderBy(*order)
-    col = position_col or "_rn"
-    out = df.withColumn(col, F.row_number().over(w)).where(F.col(col) <= n)
+    col, group = position_col or "_rn", "_map_group"
+    rank = lambda *by: F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    out = (df.withColumn(group, F.spark_partition_id() % MAP_GROUPS)
+           .withColumn(col, rank(*keys, group)).where(F.col(col) <= n).drop(group)
+           .withColumn(col, rank(*keys)).where(F.col(col) <= n))
     return out if position_col else out.drop(col)
 
 

@@ -26,6 +26,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.optimizer.windowGroupLimitThreshold": "5000",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Keys of long-lived streams outgrow an executor's heap; keep them on disk.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.driver.memory": "8g",
 }

@@ -23,7 +23,7 @@ from meridian.plans.news import topic_matches
 from meridian.session import run_dir
 from meridian.sources.alerts import IMMEDIATE, SEVERE, alert_codes, alert_features, split_fetches
 from meridian.sources.tables import read_stream, read_table
-from meridian.streaming.runner import batch_folder, first_arrivals, foreach_batch
+from meridian.streaming.runner import batch_folder, foreach_batch
 
 
 # -- alert sightings --------------------------------------------------------------------
@@ -103,6 +103,8 @@ def hazard_exposure_stream(spark: SparkSession, data_dir: str, out: str | None =
     only in areas that no earlier batch named.  If it finds any, the nearest
     cells are derived again for all exposed plants, since a new candidate cell
     can be nearer to an old plant, and pairs never published are published.
+    Batches that name no new area write nothing, so there are at most as many
+    folders of codes and plants as there are areas.
     """
     out = out or run_dir(spark, "hazard_exposure_stream")
     areas, plant_rows, cells = _areas(spark, data_dir), _plants(spark, data_dir), _cells(spark, data_dir)
@@ -112,9 +114,16 @@ def hazard_exposure_stream(spark: SparkSession, data_dir: str, out: str | None =
         bad.write.mode("overwrite").parquet(batch_folder(f"{out}/rejects", batch_id))
         alerts = alert_features(good).where((F.col("severity") == SEVERE)
                                             & (F.col("urgency") == IMMEDIATE))
-        codes = alert_codes(alerts).select("code").distinct().persist()
-        named = areas.join(first_arrivals(codes, ["code"], f"{out}/codes", batch_id),
-                           "code", "left_semi")
+        codes = alert_codes(alerts).select("code").distinct()
+        if batch_id > 0:
+            earlier = spark.read.parquet(f"{out}/codes").where(F.col("batch_id") < batch_id)
+            codes = codes.join(earlier, "code", "left_anti")
+        codes = codes.persist()
+        if batch_id > 0 and codes.isEmpty():
+            codes.unpersist()
+            return
+        codes.write.mode("overwrite").parquet(batch_folder(f"{out}/codes", batch_id))
+        named = areas.join(codes, "code", "left_semi")
         found = batch_folder(f"{out}/exposed", batch_id)
         (plant_area_pairs(plant_rows, named).groupBy(*PLANT_KEY)
          .agg(F.any_value("name").alias("name"), F.any_value("shape").alias("shape"))
