@@ -147,10 +147,35 @@ def geometry_to_wkt(shape: Column) -> Column:
     kind = shape["kind"]
     parts = shape["parts"]
     first_ring = F.get(F.get(parts, 0), 0)
-    body = (F.when(kind == "point", F.concat(F.lit("POINT ("), _fmt(F.get(first_ring, 0)), F.lit(")")))
+    return (F.when(F.size(parts) == 0, F.concat(F.upper(kind), F.lit(" EMPTY")))
+            .when(kind == "point", F.concat(F.lit("POINT "), _ring_text(first_ring)))
             .when(kind == "linestring", F.concat(F.lit("LINESTRING "), _ring_text(first_ring)))
             .when(kind == "polygon", F.concat(F.lit("POLYGON "), _part_text(F.get(parts, 0))))
             .when(kind == "multipolygon", F.concat(
                 F.lit("MULTIPOLYGON ("), F.array_join(F.transform(parts, _part_text), ", "),
                 F.lit(")"))))
-    return body
+
+
+PARTS_DDL = "array<array<array<struct<x: double, y: double>>>>"
+
+
+def geometry_from_wkt(text: Column) -> Column:
+    """The geometry that well-known text describes, taken as degrees (srid 4326).
+
+    Points, linestrings, polygons and multipolygons, in any letter case; the
+    lists of the text are rewritten as JSON arrays, so every digit is kept.
+    Null and text of any other form give null.
+    """
+    kind = F.lower(F.regexp_extract(text, r"^\s*([A-Za-z]+)", 1))
+    body = F.regexp_extract(text, r"(?s)^\s*[A-Za-z]+\s*(\(.*\))\s*$", 1)
+    digits = F.regexp_replace(body, r"(?<!\d)\.(?=\d)", "0.")
+    vertices = F.regexp_replace(digits, r"([-+.\dEe]+)\s+([-+.\dEe]+)", r'{"x":$1,"y":$2}')
+    lists = F.translate(vertices, "()", "[]")
+    # Kinds with fewer levels of brackets get the missing ones around them.
+    nested = (F.when(kind.isin("point", "linestring"), F.concat(F.lit("[["), lists, F.lit("]]")))
+              .when(kind == "polygon", F.concat(F.lit("["), lists, F.lit("]")))
+              .when(kind == "multipolygon", lists))
+    empty = nested.isNotNull() & F.upper(text).rlike(r"^\s*[A-Z]+\s+EMPTY\s*$")
+    parts = F.from_json(F.when(empty, "[]").when(body != "", nested), PARTS_DDL)
+    return F.when(parts.isNotNull(), F.struct(
+        kind.alias("kind"), F.lit(4326).alias("srid"), parts.alias("parts")))

@@ -10,10 +10,10 @@ a DataFrame, and the whole job can write every stage table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meridian.functions.geometry import centroid
+from meridian.functions.geometry import centroid, to_degrees
 from meridian.functions.text import wrap_text
 from meridian.operators.dedup import distinct_on, first_per_key, merge_intervals
 from meridian.operators.spatial import covering_join, intersection_join, nearest_join
@@ -276,8 +276,8 @@ def publish_pairs(pairs: DataFrame, topic: str) -> None:
     messages.join(done, [*PLANT_KEY, "cell_id"], "left_anti").write.mode("append").parquet(topic)
 
 
-def hazard_exposure_job(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
-    """Run the whole job, writing each stage table under ``out``."""
+def exposure_stages(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """Write each stage table of the exposure job under ``out``; returns the pairs."""
     # The quarantine and the alerts both come from one parse of the bodies.
     flagged = classify_fetches(read_table(spark, data_dir, "alert_fetches")).persist()
     good, bad = split_fetches(flagged, classified=True)
@@ -297,9 +297,14 @@ def hazard_exposure_job(spark: SparkSession, data_dir: str, out: str) -> DataFra
     result = exposure_pairs_for(spark, spark.read.parquet(f"{out}/exposed_assets"),
                                 spark.read.parquet(f"{out}/cell_forecasts"), "hazard_nearest")
     result.write.mode("overwrite").parquet(f"{out}/pairs")
-    pairs_table = spark.read.parquet(f"{out}/pairs")
-    publish_pairs(pairs_table, f"{out}/topic")
-    return pairs_table
+    return spark.read.parquet(f"{out}/pairs")
+
+
+def hazard_exposure_job(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """Run the whole job under ``out`` and publish the pairs not yet published."""
+    pairs = exposure_stages(spark, data_dir, out)
+    publish_pairs(pairs, f"{out}/topic")
+    return pairs
 
 
 def hazard_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -327,3 +332,107 @@ def plant_alert_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = merge_intervals(covered, [*PLANT_KEY, "name"], "start", "end", "alert_id")
     return merged.select(*PLANT_KEY, "name", "interval_start", "interval_end",
                          F.col("alert_ids").cast("bigint"))
+
+
+# -- map layers, change feed and outage risk ------------------------------------------------
+
+def map_layers(spark: SparkSession, stages: str) -> dict[str, DataFrame]:
+    """Layers of the exposure job's stage tables: id, name and shape in degrees."""
+    table = lambda name: spark.read.parquet(f"{stages}/{name}")
+    cells = table("cell_forecasts").join(table("pairs").select("cell_id").distinct(), "cell_id", "left_semi")
+    return {
+        "area": table("areas").select(F.col("area_code").alias("id"), F.col("area_name").alias("name"), "shape"),
+        "plant": table("exposed_assets").select(F.concat_ws("/", *PLANT_KEY).alias("id"), "name",
+                                                to_degrees(F.col("shape")).alias("shape")),
+        "cell": cells.select(F.col("cell_id").cast("string").alias("id"),
+                             F.lit(None).cast("string").alias("name"), F.col("polygon").alias("shape")),
+    }
+
+
+def hazard_map_layers(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Alert areas, exposed plants and forecast cells as CSV for mapping tools, read back.
+
+    Each layer is a folder of header CSV under ``out``/layers with its
+    geometry as WKT, which desktop mapping tools open directly.
+    """
+    out = out or run_dir(spark, "hazard_map_layers")
+    exposure_stages(spark, data_dir, out)
+    for name, layer in map_layers(spark, out).items():
+        rows = layer.select(F.lit(name).alias("layer"), "*")
+        write_csv(rows, f"{out}/layers/{name}", mode="overwrite")
+    return read_csv(spark, f"{out}/layers/*", rows.schema)
+
+
+def alert_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Severe alerts that appeared or ended between a state's consecutive usable fetches."""
+    return alert_changes(split_fetches(read_table(spark, data_dir, "alert_fetches"))[0])
+
+
+def alert_changes(good: DataFrame) -> DataFrame:
+    """One row per usable fetch and alert listed in only one of it and the fetch before.
+
+    The fetches of a state are numbered; an alert is new where its previous
+    number is missing and gone at the fetch after its last number in a row.
+    """
+    severe = F.filter("doc.features", lambda f: (f["properties"]["severity"] == SEVERE)
+                      & f["properties"]["id"].isNotNull())
+    # Sorted so that the first entry of an alert has its least event, nulls last.
+    listed = F.array_sort(F.transform(severe, lambda f: F.struct(
+        f["properties"]["id"].alias("id"), f["properties"]["event"].isNull().alias("unnamed"),
+        f["properties"]["event"].alias("event"))))
+    by_time = Window.partitionBy("state").orderBy("fetched_at", "fetch_id")
+    fetches = (good.select("fetch_id", "state", "fetched_at", listed.alias("listed"))
+               .withColumn("n", F.row_number().over(by_time))
+               .withColumn("next", F.lead(F.struct("fetch_id", "fetched_at")).over(by_time)))
+    once = F.filter("listed", lambda a, i: (i == 0) | (F.get("listed", i - 1)["id"] != a["id"]))
+    alerts = (fetches.withColumn("alert", F.explode(once))
+              .select("fetch_id", "state", "fetched_at", "n", "next", F.col("alert.id").alias("alert_id"),
+                      F.col("alert.event").alias("event")))
+    by_fetch = Window.partitionBy("state", "alert_id").orderBy("n")
+    n = F.col("n")
+    new = F.coalesce(F.lag("n").over(by_fetch) != n - 1, F.lit(True))
+    gone = F.col("next").isNotNull() & F.coalesce(F.lead("n").over(by_fetch) != n + 1, F.lit(True))
+    changes = F.array_compact(F.array(
+        F.when(new, F.struct(F.lit("new").alias("change"), "fetch_id", "fetched_at")),
+        F.when(gone, F.struct(F.lit("gone").alias("change"), F.col("next.fetch_id").alias("fetch_id"),
+                              F.col("next.fetched_at").alias("fetched_at")))))
+    return (alerts.select("alert_id", "state", "event", changes.alias("changes"))
+            .withColumn("c", F.explode("changes"))
+            .select("c.fetch_id", "alert_id", "state", "c.fetched_at", "c.change", "event"))
+
+
+def plant_outage_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and operator: plants and capacity under immediate severe alerts, ranked."""
+    good, _ = split_fetches(read_table(spark, data_dir, "alert_fetches"))
+    sightings = alert_features(good).where((F.col("severity") == SEVERE) & (F.col("urgency") == IMMEDIATE))
+    days = code_days(sightings)
+    areas = _areas(spark, data_dir).join(days.select("code").distinct(), "code", "left_semi")
+    return outage_risk(plant_area_pairs(_plants(spark, data_dir), areas), days)
+
+
+def code_days(sightings: DataFrame) -> DataFrame:
+    """Distinct (code, UTC day) under an alert, from its start to its end."""
+    day = lambda t: F.date_from_unix_date(F.floor(F.unix_seconds(t) / 86400).cast("int"))
+    spans = alert_codes(sightings).select(
+        "code", day(F.coalesce("onset", "sent", "fetched_at")).alias("start"),
+        day(F.coalesce("ends", "fetched_at")).alias("end")).distinct()
+    # An alert that ends before it starts covers its first day.
+    return spans.select("code", F.explode(F.sequence("start", F.greatest("start", "end"))).alias("day")).distinct()
+
+
+def outage_risk(pairs: DataFrame, days: DataFrame) -> DataFrame:
+    """Exposure per day and operator from (plant, area code) pairs and the codes' days.
+
+    Capacity is summed as a decimal, so equal sums share a rank.
+    """
+    stated = r"^([0-9]+(?:\.[0-9]+)?) (kW|MW|GW)\z"
+    unit = F.regexp_extract("plant_output", stated, 2)
+    kilowatts = F.when(unit == "kW", 1).when(unit == "MW", 1000).when(unit == "GW", 1000000)
+    amount = F.regexp_extract("plant_output", stated, 1).try_cast("decimal(24,9)")
+    exposed = (pairs.select(*PLANT_KEY, "code", "operator", "plant_output").distinct()
+               .join(days, "code").dropDuplicates(["day", *PLANT_KEY]))
+    sums = exposed.groupBy("day", "operator").agg(
+        F.count("*").alias("plants"), F.coalesce(F.sum(amount * kilowatts), F.lit(0)).alias("kw"))
+    rank = F.rank().over(Window.partitionBy("day").orderBy(F.col("kw").desc()))
+    return sums.select("day", "operator", "plants", (F.col("kw").cast("double") / 1000).alias("capacity_mw"),
+                       rank.alias("rank"))
