@@ -271,3 +271,27 @@ def outlet_topic_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return (matched.join(totals, ["account", "week"])
             .select(F.col("account").alias("agency"), "topic", "week", "posts", "total",
                     (F.col("posts") / F.col("total")).alias("share")))
+
+
+SURGE_HOURS = 168
+
+
+def topic_surges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours in which a topic drew more English posts than in any hour of the week before.
+
+    The first week of the table has no full week to compare with and gives no rows.
+    """
+    hour = lambda ts: F.floor(F.unix_seconds(ts) / 3600)
+    start = read_table(spark, data_dir, "posts").agg(F.min(hour(F.col("created_at")))).first()[0]
+    posts = unique_posts(spark, data_dir, ENGLISH)
+    matched = posts.join(topic_matches(posts, read_table(spark, data_dir, "topics")), "post_id")
+    hourly = matched.groupBy("topic", hour(F.col("created_at")).alias("h")).agg(
+        F.count("*").alias("posts"), F.count_distinct("account").alias("accounts"),
+        F.min(F.struct("created_at", "post_id", "account"))["account"].alias("first_account"))
+    # Hours without a match have no row, so the window is over hours, not rows.
+    week = Window.partitionBy("topic").orderBy("h").rangeBetween(-SURGE_HOURS, -1)
+    return (hourly.withColumn("week_max", F.coalesce(F.max("posts").over(week), F.lit(0)))
+            .withColumn("week_mean", F.coalesce(F.sum("posts").over(week), F.lit(0)) / SURGE_HOURS)
+            .where((F.col("posts") > F.col("week_max")) & (F.col("h") - F.lit(start) >= SURGE_HOURS))
+            .select("topic", F.timestamp_seconds(F.col("h") * 3600).alias("hour"), "posts", "accounts",
+                    "week_max", "week_mean", "first_account"))

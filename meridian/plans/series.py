@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meridian.operators.additive import Z80, fit_forecast
@@ -342,3 +342,76 @@ def grid_daily_report(spark: SparkSession, data_dir: str, start: str = "2024-11-
         *(F.sum(c).alias(c) for c in measures), F.count(balance).alias("balance_hours"),
         F.sum(balance).alias("imbalance"),
         F.try_divide(F.sum(F.when(both, F.col("co2"))), F.sum(F.when(both, F.col("generation")))).alias("co2_rate"))
+
+
+# -- forecasts against simpler ones, and complete series ----------------------------------------
+
+DEMAND, PUBLISHED_DEMAND = "Demand", "Day-ahead demand forecast"
+WEEK_HOURS = 168
+# Forecasts of demand that are compared; on a tie the earlier one is best.
+CONTENDERS = ("model", "published", "last_week")
+
+
+def demand_test_hours(rows: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Held-out demand hours with the model's, the published and last week's value."""
+    demand = holdout(rows.where(F.col("type_name") == DEMAND))
+    week_ago = demand.where(F.col("split") == "train").select(
+        "respondent", add_hours(F.col("period"), F.lit(WEEK_HOURS)).alias("period"),
+        F.col("value").alias("last_week"))
+    published = rows.where(F.col("type_name") == PUBLISHED_DEMAND).select(
+        "respondent", "period", F.col("value").alias("published"))
+    hour = ["respondent", "period"]
+    return (demand.where(F.col("split") == "test").select(*hour, F.col("value").alias("demand"))
+            .join(forecasts.select(*hour, F.col("forecast").alias("model")), hour, "left")
+            .join(published, hour, "left").join(week_ago, hour, "left")
+            .select(*hour, "demand", *CONTENDERS))
+
+
+def compare_forecasts(hours: DataFrame) -> DataFrame:
+    """Mean absolute error per respondent and contender over the hours that all cover.
+
+    A contender without a value in any of a respondent's hours is left out
+    there: its error is null and it does not narrow the hours.
+    """
+    own = Window.partitionBy("respondent")
+    usable = F.lit(True)
+    for c in CONTENDERS:
+        usable = usable & (F.col(c).isNotNull() | (F.count(c).over(own) == 0))
+    errors = (hours.withColumn("_usable", usable).where("_usable").groupBy("respondent")
+              .agg(F.count("*").alias("hours"),
+                   *[F.avg(F.abs(F.col("demand") - F.col(c))).alias(f"{c}_mae") for c in CONTENDERS]))
+    least = F.least(*[F.col(f"{c}_mae") for c in CONTENDERS])
+    best = F.coalesce(*[F.when(F.col(f"{c}_mae") == least, c) for c in CONTENDERS])
+    return errors.withColumn("best", best)
+
+
+def demand_forecast_benchmark(spark: SparkSession, data_dir: str, config: LSTMConfig = STACKED) -> DataFrame:
+    """Does the recurrent demand model beat the published forecast and a repeat of last week?
+
+    Writes the held-out hours with demand and every forecast, then scores them.
+    """
+    out = run_dir(spark, "demand_forecast_benchmark")
+    rows = clean(spark, data_dir, for_fits=True)
+    recurrent_forecasts(rows.where(F.col("type_name") == DEMAND), config).write.parquet(f"{out}/forecasts")
+    demand_test_hours(rows, spark.read.parquet(f"{out}/forecasts")).write.parquet(f"{out}/test_hours")
+    return compare_forecasts(spark.read.parquet(f"{out}/test_hours"))
+
+
+def series_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every series with one value an hour; missing hours lie on a line between their neighbours."""
+    return fill_gaps(clean(spark, data_dir))
+
+
+def fill_gaps(rows: DataFrame) -> DataFrame:
+    """Clean rows completed to whole hours, ``gap_hours`` being the length of a filled run."""
+    after = F.lead(F.struct("period", "value")).over(series_window())
+    runs = (rows.select(*SERIES_KEY, "period", "value", after.alias("after"))
+            .withColumn("gap", F.coalesce(hours_between(F.col("period"), F.col("after.period")) - 1, F.lit(0)))
+            .withColumn("i", F.explode(F.sequence(F.lit(0).cast("bigint"), "gap"))))
+    a, b, filled = F.col("value"), F.col("after.value"), F.col("i") > 0
+    share = F.col("i") / (F.col("gap") + 1)
+    # Rounding must not carry a value past its neighbours.
+    between = F.greatest(F.least(a, b), F.least(F.greatest(a, b), a * (1 - share) + b * share))
+    return runs.select(*SERIES_KEY, add_hours(F.col("period"), F.col("i")).alias("period"),
+                       F.when(filled, between).otherwise(a).alias("value"), filled.alias("filled"),
+                       F.when(filled, F.col("gap")).otherwise(0).cast("int").alias("gap_hours"))

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from meridian.plans import news, relay
+from meridian.plans import hazard, news, relay
 from meridian.sources.tables import read_table
 from meridian.streaming import jobs
 
@@ -91,3 +91,12 @@ def test_topic_sentiment(spark, sf0001, tmp_path):
     got = resumed(spark, jobs.topic_sentiment_stream, sf0001, "posts", "created_at", tmp_path / "d", NEWEST_FIRST)
     want = jobs.topic_sentiment_stream(spark, sf0001)
     assert rows(got, *want.columns) == rows(want, *want.columns) != []
+
+
+def test_hazard_exposure(spark, data_root, tmp_path):
+    tables = os.path.join(data_root, "sf0.1")
+    got = resumed(spark, jobs.hazard_exposure_stream, tables, "alert_fetches", "fetched_at", tmp_path / "d", NEWEST_FIRST)
+    want = hazard.hazard_exposure(spark, tables)
+    assert rows(got, *want.columns) == rows(want, *want.columns) != []
+    topic = spark.read.parquet(f"{tmp_path}/d/out/topic").select("element_type", "osmid", "cell_id")
+    assert topic.count() == topic.distinct().count()
