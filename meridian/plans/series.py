@@ -32,20 +32,25 @@ LSTM_MEASURES = ("Consumed Electricity", "Demand", "Day-ahead demand forecast",
                  "Net generation", "Total interchange")
 FUTURE_HOURS = 720
 
-SINGLE_LAYER = LSTMConfig(units=(50,), dropout=0.2, epochs=8, batch_size=32)
-STACKED = LSTMConfig(units=(128, 64), dropout=0.3, epochs=4, batch_size=32,
+SINGLE_LAYER = LSTMConfig(units=(50,), dropout=0.2, epochs=50, batch_size=32)
+STACKED = LSTMConfig(units=(128, 64), dropout=0.3, epochs=50, batch_size=32,
                      validation_fraction=0.2)
 
 HOUR_MICROS = 3_600_000_000
 
 
-def fit_partitions(spark: SparkSession) -> int:
-    """Tasks for per-series fits: at least one per core of the cluster.
+# Fits that share a task on a large table: a lost executor then costs minutes of work.
+FITS_PER_TASK = 16
+
+
+def fit_partitions(grid: DataFrame) -> int:
+    """Tasks for per-series fits, from the number of series and the cores.
 
     Adaptive execution would merge the small input of the fits into a single
     task; an explicit partition count keeps every core busy with fits.
     """
-    return max(spark.sparkContext.defaultParallelism, 1)
+    series = grid.select(*SERIES_KEY).distinct().count()
+    return max(4 * grid.sparkSession.sparkContext.defaultParallelism, series // FITS_PER_TASK)
 
 
 def model_family():
@@ -56,7 +61,7 @@ def model_family():
 
 def clean(spark: SparkSession, data_dir: str, for_fits: bool = False) -> DataFrame:
     grid = read_table(spark, data_dir, "grid_readings")
-    return clean_series(grid, fit_partitions(spark) if for_fits else None)
+    return clean_series(grid, fit_partitions(grid) if for_fits else None)
 
 
 def _epoch_hours(col):

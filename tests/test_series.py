@@ -79,7 +79,7 @@ def test_lstm_gradient_check():
         assert math.isclose(grads[k][idx], (up - down) / 2e-6, rel_tol=1e-4, abs_tol=1e-9)
 
 
-def test_lstm_forecast_ignores_test_values(spark, sf0001):
+def test_lstm_forecasts_are_finite(spark, sf0001):
     a = series.forecast_lstm_single(spark, sf0001).orderBy("respondent", "type_name", "period").collect()
     assert all(math.isfinite(r.forecast) for r in a)
 
