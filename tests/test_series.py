@@ -1,4 +1,5 @@
 import math
+import tracemalloc
 
 import numpy as np
 from pyspark.sql import Window
@@ -79,6 +80,21 @@ def test_lstm_gradient_check():
         assert math.isclose(grads[k][idx], (up - down) / 2e-6, rel_tol=1e-4, abs_tol=1e-9)
 
 
+def test_lstm_batches_share_their_memory():
+    # Fresh arrays for every batch once took a large part of the training time.
+    rng = np.random.default_rng(0)
+    X, y = rng.random((32, 24, 1)), rng.random(32)
+    m = LSTMRegressor(LSTMConfig(units=(50,)), seed=1)
+    m._loss_grads(X, y)
+    tracemalloc.start()
+    m._loss_grads(X, y)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 24 * 32 * 50 * 8 * 2
+    alone = [m.predict(X[i:i + 1])[0] for i in range(32)]
+    assert np.allclose(m.predict(X), alone, rtol=0, atol=1e-12)
+
+
 def test_lstm_forecasts_are_finite(spark, sf0001):
     a = series.forecast_lstm_single(spark, sf0001).orderBy("respondent", "type_name", "period").collect()
     assert all(math.isfinite(r.forecast) for r in a)
