@@ -80,6 +80,11 @@ def test_lstm_gradient_check():
         assert math.isclose(grads[k][idx], (up - down) / 2e-6, rel_tol=1e-4, abs_tol=1e-9)
 
 
+def test_fits_of_many_series_are_spread_over_as_many_tasks(spark):
+    grid = spark.range(900).select(F.col("id").cast("string").alias("respondent"), F.lit("Demand").alias("type_name"))
+    assert series.fit_partitions(grid) >= 900
+
+
 def test_lstm_batches_share_their_memory():
     # Fresh arrays for every batch once took a large part of the training time.
     rng = np.random.default_rng(0)
