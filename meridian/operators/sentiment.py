@@ -1,9 +1,10 @@
 """Rule-based compound sentiment scores computed inside the JVM.
 
-A post's words are matched against a lexicon table by an equi-join (the
-lexicon is broadcast when its size is proven small), only the matched words
-are kept per post, and the context rules are evaluated with higher-order
-functions over that short list of hits:
+A post's words are looked up in the lexicon, only the matched words are kept
+per post, and the context rules are evaluated with higher-order functions over
+that short list of hits.  A lexicon of proven small size is a constant table in
+which each row looks up its own words, so that no post is taken apart or moved;
+a larger one is joined with the words.  The rules:
 
 * each lexicon ``word`` of valence v: capitals add 0.733*sign(v) when the word
   is all upper-case and some other word is not; each ``booster`` among the
@@ -16,10 +17,10 @@ functions over that short list of hits:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+import json
 
-from meridian.operators.joins import broadcast_if_small
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 # Constants of the compound score (Hutto and Gilbert, 2014).
 CAPS_INCREMENT = 0.733
@@ -29,6 +30,9 @@ BUT_BEFORE, BUT_AFTER = 0.5, 1.5
 EXCLAMATION_INCREMENT, EXCLAMATION_MAX = 0.292, 4
 NORMALISATION_ALPHA = 15.0
 
+# Lexicon entries that are looked up in a constant table.
+TABLE_MAX_ENTRIES = 50_000
+
 _PUNCT_EDGES = r"^\p{Punct}+|\p{Punct}+$"
 
 
@@ -43,14 +47,42 @@ def _is_caps(w):
     return (w == F.upper(w)) & (w != F.lower(w))
 
 
+def _hit(pos, entry, word) -> Column:
+    return F.struct(pos.alias("pos"), entry["kind"].alias("kind"), entry["val"].alias("val"),
+                    _is_caps(word).alias("caps"))
+
+
+def _looked_up(entries: list) -> Column:
+    """The hits of the words ``_w``, in their order, from a constant table of buckets by token hash."""
+    size = max(2 * len(entries), 1)
+    buckets: list[list] = [[] for _ in range(size)]
+    for e in entries:
+        buckets[e["hash"] % size].append({"token": e["token"], "kind": e["kind"], "val": e["val"]})
+    table = F.from_json(F.lit(json.dumps(buckets)), "array<array<struct<token: string, kind: string, val: double>>>")
+
+    def find(word, pos):
+        token = F.lower(word)
+        bucket = F.get(table, F.pmod(F.xxhash64(token), F.lit(size)).cast("int"))
+        return F.transform(F.filter(bucket, lambda e: e["token"] == token), lambda e: _hit(pos, e, word))
+
+    return F.flatten(F.transform("_w", find))
+
+
+def _joined(prepared: DataFrame, lexicon: DataFrame, id_col: str, kept: list[str]) -> DataFrame:
+    """Add the hits of each text by a join of its words with the lexicon."""
+    words = prepared.select(id_col, *kept, F.posexplode_outer("_w").alias("_pos", "_word"))
+    joined = words.join(lexicon, F.lower(F.col("_word")) == F.col("token"), "left")
+    hit = F.when(F.col("token").isNotNull(), _hit(F.col("_pos"), {"kind": F.col("kind"), "val": F.col("val")},
+                                                  F.col("_word")))
+    return joined.groupBy(id_col).agg(*[F.any_value(c).alias(c) for c in kept], F.collect_list(hit).alias("_hits"))
+
+
 def score_posts(posts: DataFrame, lexicon: DataFrame, id_col: str = "post_id",
                 text_col: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
-    """Score every row of ``posts`` (unique on ``id_col``) whose text is non-empty.
+    """Score every row of ``posts`` whose text is non-empty.
 
-    Returns ``id_col``, the ``keep`` columns and ``score``.  When ``posts``
-    is already hash-partitioned on ``id_col`` (for example after dropping
-    copies) the per-post regrouping reuses that partitioning and adds no
-    shuffle.
+    Rows equal in ``id_col`` must be copies; the result may hold them once or
+    as often as they come.  Returns ``id_col``, the ``keep`` columns and ``score``.
     """
     prepared = (
         posts.where(F.col(text_col).isNotNull() & (F.col(text_col) != ""))
@@ -60,22 +92,14 @@ def score_posts(posts: DataFrame, lexicon: DataFrame, id_col: str = "post_id",
         .withColumn("_mixed", F.exists("_w", lambda w: ~_is_caps(w)))
         .withColumn("_but", F.array_position(F.transform("_w", F.lower), "but") - 1)
     )
-    exploded = prepared.select(
-        id_col, *keep, "_bangs", "_mixed", "_but",
-        F.posexplode_outer("_w").alias("_pos", "_word"))
-    lex = broadcast_if_small(
-        lexicon.where(F.col("kind").isin("word", "booster", "negation"))
-        .select(F.col("token").alias("_token"), F.col("valence").alias("_val"),
-                F.col("kind").alias("_kind")))
-    joined = exploded.join(lex, F.lower(F.col("_word")) == F.col("_token"), "left")
-    hit = F.when(F.col("_token").isNotNull(),
-                 F.struct(F.col("_pos").alias("pos"), F.col("_kind").alias("kind"),
-                          F.col("_val").alias("val"), _is_caps(F.col("_word")).alias("caps")))
-    grouped = joined.groupBy(id_col).agg(
-        *[F.any_value(c).alias(c) for c in keep],
-        F.any_value("_bangs").alias("_bangs"), F.any_value("_mixed").alias("_mixed"),
-        F.any_value("_but").alias("_but"), F.collect_list(hit).alias("_hits"))
-    return grouped.select(id_col, *keep, compound_score(
+    lex = lexicon.where(F.col("kind").isin("word", "booster", "negation")).select(
+        "token", "kind", F.col("valence").cast("double").alias("val"))
+    entries = lex.withColumn("hash", F.xxhash64("token")).limit(TABLE_MAX_ENTRIES + 1).collect()
+    if len(entries) <= TABLE_MAX_ENTRIES:
+        found = prepared.withColumn("_hits", _looked_up(entries))
+    else:
+        found = _joined(prepared, lex, id_col, [*keep, "_bangs", "_mixed", "_but"])
+    return found.select(id_col, *keep, compound_score(
         F.col("_hits"), F.col("_mixed"), F.col("_but"), F.col("_bangs")).alias("score"))
 
 

@@ -143,10 +143,15 @@ def timeline_capped(spark: SparkSession, data_dir: str) -> DataFrame:
                        "position", "text")
 
 
+def unique_scores(spark: SparkSession, data_dir: str, condition: str, *keep: str) -> DataFrame:
+    """One score per post that meets the SQL ``condition``; copies go after scoring, so no text is moved."""
+    posts = read_table(spark, data_dir, "posts").where(condition)
+    return distinct_on(score_posts(posts, read_table(spark, data_dir, "lexicon"), keep=keep), ["post_id"])
+
+
 def post_sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compound sentiment score of every distinct post with non-empty text."""
-    lexicon = read_table(spark, data_dir, "lexicon")
-    return score_posts(unique_posts(spark, data_dir), lexicon, keep=("account",))
+    return unique_scores(spark, data_dir, "true", "account")
 
 
 def topic_sentiment_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

@@ -4,6 +4,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import functions as F
 
+from meridian.operators import sentiment
 from meridian.operators.sentiment import score_posts
 
 # A small made-up lexicon: words with valence, boosters and negations.
@@ -87,3 +88,18 @@ def test_score_range_on_tables(spark, sf001):
     r = news.post_sentiment_scores(spark, sf001).agg(
         F.min("score"), F.max("score"), F.count("*"), F.count_distinct("post_id")).first()
     assert -1 <= r[0] <= r[1] <= 1 and r[2] == r[3]
+
+
+def test_large_lexicons_give_the_same_scores(spark, monkeypatch):
+    lex = spark.createDataFrame(LEXICON, "token string, valence double, kind string")
+    posts = spark.createDataFrame([(i, t) for i, t in enumerate(TEXTS)], "post_id bigint, text string")
+    monkeypatch.setattr(sentiment, "TABLE_MAX_ENTRIES", 2)
+    assert {r.post_id: r.score for r in score_posts(posts, lex).collect()} == {
+        i: brute_score(t) for i, t in enumerate(TEXTS) if t}
+
+
+def test_scoring_moves_no_text(spark):
+    lex = spark.createDataFrame(LEXICON, "token string, valence double, kind string")
+    posts = spark.createDataFrame([(1, "good")], "post_id bigint, text string")
+    plan = score_posts(posts, lex)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Generate" not in plan
