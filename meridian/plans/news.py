@@ -238,9 +238,7 @@ def utc_day(ts):
 
 def outlet_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean sentiment per account and UTC day of English posts."""
-    posts = unique_posts(spark, data_dir, ENGLISH)
-    scored = score_posts(posts, read_table(spark, data_dir, "lexicon"),
-                         keep=("account", "created_at"))
+    scored = unique_scores(spark, data_dir, ENGLISH, "account", "created_at")
     return (scored.withColumn("day", utc_day(F.col("created_at")))
             .groupBy("account", "day")
             .agg(F.count("*").alias("posts"), F.avg("score").alias("mean_score"),
