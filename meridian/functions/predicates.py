@@ -96,6 +96,12 @@ def prepare(shape: Column) -> Column:
                     is_polygonal(shape).alias("polygonal"))
 
 
+def holds_start(a: Column, b: Column) -> Column:
+    """A polygon of one geometry covers the first vertex of a ring of the other."""
+    covers = lambda shape, other: is_polygonal(shape) & F.exists(_first_vertices(other), lambda v: polygon_covers(shape, v))
+    return covers(a, b) | covers(b, a)
+
+
 def intersects_prepared(pa: Column, pb: Column) -> Column:
     """Exact intersection test of two prepared geometries."""
     edges_meet = F.exists(pa["edges"], lambda s: F.exists(pb["edges"], lambda t: segments_meet(s, t)))

@@ -3,9 +3,10 @@ import random
 
 from pyspark.sql import functions as F
 
-from meridian.functions.geometry import centroid, to_degrees
-from meridian.functions.predicates import distance, intersects
-from meridian.operators.spatial import covering_join, intersection_join, nearest_join
+from meridian.functions.edges import edge_distance, edge_numbers
+from meridian.functions.geometry import bbox, centroid, to_degrees
+from meridian.functions.predicates import distance, edges, holds_start, intersects
+from meridian.operators.spatial import covering_join, intersection_join, near_pairs, nearest_join
 from meridian.sources.tables import GEOMETRY_DDL
 
 
@@ -121,6 +122,28 @@ def test_nearest_join_equals_brute_force(spark):
     assert len(got) == len(set(got)) and set(got) == brute
 
 
+def test_near_pairs_stay_few_where_geometries_are_dense(spark, tmp_path):
+    # All lie within half a degree, beside one far away.
+    rng = random.Random(3)
+    spots = lambda n: [(i, point(rng.uniform(0, 0.5), rng.uniform(0, 0.5))) for i in range(n)]
+    left = spark.createDataFrame(spots(200), f"_left long, ls {GEOMETRY_DDL}").withColumn("_box", bbox(F.col("ls")))
+    right = spark.createDataFrame([*spots(3000), (3000, point(90, 40))], f"_right long, rs {GEOMETRY_DDL}")
+    pairs = near_pairs(left, right.withColumn("_box", bbox(F.col("rs"))), "ls", "rs", 0.0, f"{tmp_path}/nodes")
+    assert pairs.select("_left").distinct().count() == 200
+    assert pairs.count() < 200 * 5
+
+
+def test_edge_distance_equals_distance(spark):
+    rng = random.Random(5)
+    left = spark.createDataFrame(_random_shapes(rng, 30, "a"), f"lid string, ls {GEOMETRY_DDL}")
+    right = spark.createDataFrame([*_random_shapes(rng, 30, "b"), ("donut", DONUT)], f"rid string, rs {GEOMETRY_DDL}")
+    a, b = F.col("ls"), F.col("rs")
+    got = left.crossJoin(right).select(
+        distance(a, b).alias("expected"), holds_start(a, b).alias("inside"),
+        edge_distance(edge_numbers(edges(a)), edge_numbers(edges(b))).alias("gap")).collect()
+    assert all(r.expected == (0.0 if r.inside else r.gap) for r in got)
+
+
 def test_covering_join_counts_edges(spark):
     pts = spark.createDataFrame([("p", 4.0, 2.0), ("q", 2.0, 2.0), ("r", 0.5, 0.5)],
                                 "pid string, x double, y double")
