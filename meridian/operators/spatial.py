@@ -3,8 +3,8 @@
 Spark has no spatial index, and a bare predicate in a join condition plans a
 nested loop.  Exploded geometry sides are large and their size estimate is
 not, so the grid joins ask for a shuffled hash join; adaptive execution can
-still switch to a broadcast once the measured side turns out small.  These joins first cover every geometry's bounding box with the
-cells of a regular grid and equi-join on the cell, so each exact test runs
+still switch to a broadcast once the measured side turns out small.  The
+grid joins first cover every geometry's bounding box with the cells of a regular grid and equi-join on the cell, so each exact test runs
 only for pairs that share a cell.  A pair sharing several cells is kept only
 in the cell holding the lower-left corner of the two boxes' overlap, so each
 pair is tested and emitted once without a distinct step.
