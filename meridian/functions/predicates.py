@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from meridian.functions.geometry import is_polygonal
+from meridian.functions.geometry import bbox, is_polygonal
 
 
 def _orient(a, b, c):
@@ -52,15 +52,19 @@ def edges(shape: Column) -> Column:
         part, _ring_edges))))
 
 
+def _crosses(s, p):
+    """The ray from p to greater x crosses the segment."""
+    return (((s["a"]["y"] > p["y"]) != (s["b"]["y"] > p["y"]))
+            & (p["x"] < (s["b"]["x"] - s["a"]["x"]) * (p["y"] - s["a"]["y"])
+               / (s["b"]["y"] - s["a"]["y"]) + s["a"]["x"]))
+
+
 def _ring_contains(ring, p):
     """Crossing-number test: p strictly inside or on the ring."""
     n = F.size(ring)
     segs = F.zip_with(F.slice(ring, 1, n - 1), F.slice(ring, 2, n - 1),
                       lambda a, b: F.struct(a.alias("a"), b.alias("b")))
-    crossings = F.aggregate(segs, F.lit(0), lambda acc, s: acc + F.when(
-        ((s["a"]["y"] > p["y"]) != (s["b"]["y"] > p["y"]))
-        & (p["x"] < (s["b"]["x"] - s["a"]["x"]) * (p["y"] - s["a"]["y"])
-           / (s["b"]["y"] - s["a"]["y"]) + s["a"]["x"]), 1).otherwise(0))
+    crossings = F.aggregate(segs, F.lit(0), lambda acc, s: acc + F.when(_crosses(s, p), 1).otherwise(0))
     return crossings % 2 == 1
 
 
@@ -86,14 +90,14 @@ def _first_vertices(shape: Column) -> Column:
 
 
 def prepare(shape: Column) -> Column:
-    """A geometry with its edges and ring start vertices computed once.
+    """The edges of every ring of a geometry, its ring start vertices and its box, computed once.
 
     Joins add this column on each side before pairing rows, so the nested
     loops of the exact tests read precomputed arrays.
     """
-    return F.struct(shape.alias("shape"), edges(shape).alias("edges"),
-                    _first_vertices(shape).alias("starts"),
-                    is_polygonal(shape).alias("polygonal"))
+    rings = F.transform(shape["parts"], lambda part: F.transform(part, _ring_edges))
+    return F.struct(rings.alias("parts"), _first_vertices(shape).alias("starts"),
+                    is_polygonal(shape).alias("polygonal"), bbox(shape).alias("box"))
 
 
 def holds_start(a: Column, b: Column) -> Column:
@@ -102,11 +106,34 @@ def holds_start(a: Column, b: Column) -> Column:
     return covers(a, b) | covers(b, a)
 
 
+def _meets_box(s, box):
+    """The box around a segment shares a point with ``box``."""
+    a, b = s["a"], s["b"]
+    return (((a["x"] <= box["xmax"]) | (b["x"] <= box["xmax"])) & ((a["x"] >= box["xmin"]) | (b["x"] >= box["xmin"]))
+            & ((a["y"] <= box["ymax"]) | (b["y"] <= box["ymax"])) & ((a["y"] >= box["ymin"]) | (b["y"] >= box["ymin"])))
+
+
+def _any_edge(p: Column, test) -> Column:
+    return F.exists(p["parts"], lambda part: F.exists(part, lambda ring: F.exists(ring, test)))
+
+
+def _surrounds(p: Column, v) -> Column:
+    """A vertex that is on no edge of a prepared polygon lies inside it."""
+    def odd(ring):
+        return F.aggregate(ring, F.lit(False), lambda inside, s: F.when(_crosses(s, v), ~inside).otherwise(inside))
+    holes = lambda part: F.slice(part, 2, F.greatest(F.size(part) - 1, F.lit(1)))
+    return F.exists(p["parts"], lambda part: odd(F.get(part, 0)) & ~F.exists(holes(part), odd))
+
+
 def intersects_prepared(pa: Column, pb: Column) -> Column:
-    """Exact intersection test of two prepared geometries."""
-    edges_meet = F.exists(pa["edges"], lambda s: F.exists(pb["edges"], lambda t: segments_meet(s, t)))
-    a_in_b = pb["polygonal"] & F.exists(pa["starts"], lambda v: polygon_covers(pb["shape"], v))
-    b_in_a = pa["polygonal"] & F.exists(pb["starts"], lambda v: polygon_covers(pa["shape"], v))
+    """Exact intersection test of two prepared geometries.
+
+    Only edges near the other geometry are compared.  Where no edges meet, no
+    vertex is on an edge, so counting crossings tells what lies inside.
+    """
+    edges_meet = _any_edge(pb, lambda t: _meets_box(t, pa["box"]) & _any_edge(pa, lambda s: segments_meet(s, t)))
+    a_in_b = pb["polygonal"] & F.exists(pa["starts"], lambda v: _surrounds(pb, v))
+    b_in_a = pa["polygonal"] & F.exists(pb["starts"], lambda v: _surrounds(pa, v))
     return edges_meet | a_in_b | b_in_a
 
 
@@ -131,8 +158,9 @@ def _segments_d2(s, t):
 
 def distance_prepared(pa: Column, pb: Column) -> Column:
     """Planar distance of two prepared geometries (0 when they intersect)."""
-    d2 = F.aggregate(pa["edges"], F.lit(float("inf")), lambda acc, s: F.aggregate(
-        pb["edges"], acc, lambda acc2, t: F.least(acc2, _segments_d2(s, t))))
+    ea, eb = (F.flatten(F.flatten(p["parts"])) for p in (pa, pb))
+    d2 = F.aggregate(ea, F.lit(float("inf")), lambda acc, s: F.aggregate(
+        eb, acc, lambda acc2, t: F.least(acc2, _segments_d2(s, t))))
     return F.when(intersects_prepared(pa, pb), F.lit(0.0)).otherwise(F.sqrt(d2))
 
 

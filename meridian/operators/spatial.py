@@ -25,6 +25,8 @@ from meridian.operators.joins import broadcast_if_small
 from meridian.session import run_dir, ship_package
 
 GRID_DEGREES = 0.5
+# Numbers of narrower cells would not fit an int.
+LEAST_CELL = 1e-6
 # Depths that a tree of boxes may have; the cells of the last are a millionth as wide as all.
 DEPTHS = 10
 # Geometries in a cell, seen from one of them, up to which cells are not divided further.
@@ -83,9 +85,24 @@ def intersection_join(left: DataFrame, right: DataFrame, left_shape: str, right_
         .drop("gx", "gy", "_lbox", "_rbox", "_lp", "_rp")
 
 
+def cell_size(shapes: DataFrame, shape_col: str) -> float:
+    """Width of grid cells of which a shape's box covers about four on average.
+
+    Wider cells would bring each point together with ever more shapes as these get denser.
+    """
+    box = bbox(F.col(shape_col))
+    mean = (shapes.select((box["xmax"] - box["xmin"]).alias("w"), (box["ymax"] - box["ymin"]).alias("h"))
+            .agg(F.greatest(F.avg("w"), F.avg("h"), F.sqrt(F.avg(F.col("w") * F.col("h"))))).first()[0])
+    return max(mean, LEAST_CELL) if mean else GRID_DEGREES
+
+
 def covering_join(points: DataFrame, polygons: DataFrame, x: str, y: str, polygon_shape: str,
-                  size: float = GRID_DEGREES) -> DataFrame:
-    """Pairs of points and polygons that contain them (edges included)."""
+                  size: float | None = None) -> DataFrame:
+    """Pairs of points and polygons that contain them (edges included).
+
+    Cells of the grid are as wide as the polygons unless ``size`` is given.
+    """
+    size = size or cell_size(polygons, polygon_shape)
     cell_x = F.floor(F.col(x) / size).cast("int").alias("gx")
     cell_y = F.floor(F.col(y) / size).cast("int").alias("gy")
     pts = points.select("*", cell_x, cell_y)

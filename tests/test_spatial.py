@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from meridian.functions.edges import edge_distance, edge_numbers
 from meridian.functions.geometry import bbox, centroid, to_degrees
-from meridian.functions.predicates import distance, edges, holds_start, intersects
-from meridian.operators.spatial import covering_join, intersection_join, near_pairs, nearest_join
+from meridian.functions.predicates import distance, edges, holds_start, intersects, prepare
+from meridian.operators.spatial import (
+    GRID_DEGREES, cell_size, covering_join, intersection_join, near_pairs, nearest_join)
 from meridian.sources.tables import GEOMETRY_DDL
 
 
@@ -158,3 +159,24 @@ def test_spatial_plans_have_no_nested_loops(spark, sf0001):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_covering_join_cells_follow_the_polygons(spark):
+    # Many small squares in one place: wide cells would pair each point with all of them.
+    squares = [(i, i % 40 / 100, i // 40 / 100) for i in range(1600)]
+    polys = spark.createDataFrame(
+        [(i, poly([(x, y), (x + 0.02, y), (x + 0.02, y + 0.02), (x, y + 0.02), (x, y)])) for i, x, y in squares],
+        f"pid int, shape {GEOMETRY_DDL}")
+    assert math.isclose(cell_size(polys, "shape"), 0.02, rel_tol=1e-9)
+    assert cell_size(polys.limit(0), "shape") == cell_size(spark.createDataFrame(
+        [(1, point(1, 1))], polys.schema), "shape") == GRID_DEGREES
+    pts = [(k, 0.005 + k % 21 / 50, 0.013 + k // 21 / 50) for k in range(400)]
+    got = {(r.k, r.pid) for r in covering_join(spark.createDataFrame(pts, "k int, px double, py double"),
+                                               polys, "px", "py", "shape").collect()}
+    assert got == {(k, i) for k, px, py in pts for i, x, y in squares if x <= px <= x + 0.02 and y <= py <= y + 0.02}
+
+
+def test_prepared_geometries_hold_each_edge_once(spark):
+    prepared = spark.createDataFrame([(DONUT,)], f"g {GEOMETRY_DDL}").select(prepare(F.col("g")).alias("p")).first().p
+    assert [[len(ring) for ring in part] for part in prepared.parts] == [[4, 4]]
+    assert tuple(prepared.box) == (0.0, 0.0, 4.0, 4.0) and "shape" not in prepared
