@@ -107,7 +107,10 @@ def hazard_exposure_stream(spark: SparkSession, data_dir: str, out: str | None =
     folders of codes and plants as there are areas.
     """
     out = out or run_dir(spark, "hazard_exposure_stream")
-    areas, plant_rows, cells = _areas(spark, data_dir), _plants(spark, data_dir), _cells(spark, data_dir)
+    areas, plant_rows = _areas(spark, data_dir), _plants(spark, data_dir)
+    # Every batch reads the cells several times, so their documents are parsed once before.
+    _cells(spark, data_dir).write.mode("overwrite").parquet(f"{out}/cell_forecasts")
+    cells = spark.read.parquet(f"{out}/cell_forecasts")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         good, bad = split_fetches(batch)
