@@ -9,6 +9,9 @@ from meridian.session import build_session
 
 cloudpickle.register_pickle_by_value(meridian)
 
+# Tests that count stages look them up afterwards; by default Spark forgets skipped ones after 1,000 stages.
+os.environ.setdefault("PYSPARK_SUBMIT_ARGS", "--conf spark.ui.retainedStages=100000 pyspark-shell")
+
 
 @pytest.fixture(scope="session")
 def spark():
